@@ -30,21 +30,27 @@ def nest_rows(
     name: str,
     fields: Sequence[str],
     sort_first: str | None = None,
+    sort_key: Column | None = None,
 ) -> DataFrame:
     """All rows of a key as an array of structs, repeats kept.
 
     With ``sort_first`` the struct leads with that field and the array is sorted
     ascending, so elements come in that field's order (ties ordered by the
-    remaining fields). ``collect_list`` is combined map-side before the shuffle.
+    remaining fields). ``sort_key`` orders by any expression instead, such as a
+    numeric reading of a text id. ``collect_list`` is combined map-side before
+    the shuffle, so only one partial list per key and map task crosses it.
     """
     ordered = list(fields)
-    if sort_first is not None:
+    lead: list[Column] = []
+    if sort_key is not None:
+        lead = [sort_key.alias("_order")]
+    elif sort_first is not None:
         ordered = [sort_first] + [f for f in ordered if f != sort_first]
-    collected = F.collect_list(F.struct(*[F.col(f) for f in ordered]))
-    if sort_first is not None:
+    collected = F.collect_list(F.struct(*lead, *[F.col(f) for f in ordered]))
+    if sort_key is not None or sort_first is not None:
         collected = F.sort_array(collected)
     nested = df.groupBy(key).agg(collected.alias(name))
-    if sort_first is not None and ordered != list(fields):
+    if lead or ordered != list(fields):
         nested = nested.withColumn(
             name, F.transform(name, lambda s: F.struct(*[s[f].alias(f) for f in fields]))
         )

@@ -12,5 +12,15 @@ from importlib import resources
 
 
 def reference_sql(name: str) -> str:
-    """The SQL statement stored beside the jobs as ``<name>.sql``."""
-    return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    """The SQL statement stored beside the jobs as ``<name>.sql``.
+
+    A statement may build on another one by naming it as ``{{other}}``; the
+    named statement is inlined as a subquery.
+    """
+    text = resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
+    while "{{" in text:
+        start = text.index("{{")
+        end = text.index("}}", start)
+        inner = reference_sql(text[start + 2:end].strip())
+        text = text[:start] + inner + text[end + 2:]
+    return text

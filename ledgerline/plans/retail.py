@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.functions.numbers import text_to_double
 from ledgerline.functions.times import calendar_fields, oracle_time_parts, oracle_time_text
@@ -95,7 +96,10 @@ def order_time_columns(df: DataFrame, col: str = "ORDER_DATE") -> DataFrame:
 
 
 def live_headers(t: RetailTables) -> DataFrame:
-    """Each order's earliest live header among those whose store is live, with the store's fields."""
+    """Each order's earliest live header among those whose store is live, with the store's fields.
+
+    Headers whose creation time is unknown come last.
+    """
     stores = keep_live_rows_numeric(t.stores).select("SUB_UNIT_NUM_ID", "SUB_UNIT_NAME", "SUB_UNIT_TYPE")
     headers = (
         keep_live_rows(t.headers)
@@ -103,11 +107,15 @@ def live_headers(t: RetailTables) -> DataFrame:
         .select(*[c for c in HEADER_FIELDS if c not in ("DATA_SIGN", "TENANT_NUM_ID")], "CREATE_DTME")
         .join(broadcast_if_small(stores), "SUB_UNIT_NUM_ID")
     )
-    return first_per_key(headers, "TML_NUM_ID", ["CREATE_DTME"]).drop("CREATE_DTME")
+    first = first_per_key(headers, "TML_NUM_ID", [F.col("CREATE_DTME").asc_nulls_last()])
+    return first.drop("CREATE_DTME")
 
 
 def cash_lists(t: RetailTables) -> DataFrame:
-    """Per order id, its live payments of a live payment type, ordered by CASH_NUM_ID."""
+    """Per order id, its live payments of a live payment type, ordered by CASH_NUM_ID.
+
+    Ids held as text (staged dumps) are ordered by their numeric value.
+    """
     types = keep_live_rows(t.pay_types).select("PAY_TYPE_ID", "PAY_TYPE_NAME", "IS_REAL")
     pays = (
         keep_live_rows(t.payments)
@@ -116,7 +124,11 @@ def cash_lists(t: RetailTables) -> DataFrame:
         .withColumn("PAY_AMOUNT_raw", F.col("PAY_AMOUNT"))
         .withColumn("pay_amount", text_to_double("PAY_AMOUNT"))
     )
-    nested = nest_rows(pays, "RESERVED_NO", "cashList", CASH_ENTRY_FIELDS, sort_first="CASH_NUM_ID")
+    if isinstance(pays.schema["CASH_NUM_ID"].dataType, T.StringType):
+        by_number = F.col("CASH_NUM_ID").try_cast("decimal(38,0)")
+        nested = nest_rows(pays, "RESERVED_NO", "cashList", CASH_ENTRY_FIELDS, sort_key=by_number)
+    else:
+        nested = nest_rows(pays, "RESERVED_NO", "cashList", CASH_ENTRY_FIELDS, sort_first="CASH_NUM_ID")
     return nested.withColumnRenamed("RESERVED_NO", "TML_NUM_ID")
 
 

@@ -11,3 +11,9 @@ def test_sale_documents_match_sql(spark, sf001):
 
 def test_order_time_fields_match_sql(spark, sf001):
     assert_same_rows(retail.order_time_fields(spark, sf001), reference_sql("order_time_fields"), sf001)
+
+
+def test_slim_sale_documents_match_sql(spark, sf001):
+    df = retail.slim_sale_documents(spark, sf001)
+    assert "QTY_raw" not in df.columns and "qty" in df.columns
+    assert_same_rows(df, reference_sql("slim_sale_documents"), sf001)
