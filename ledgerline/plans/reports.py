@@ -326,3 +326,32 @@ def sql_on_files(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(
         f"SELECT SALES_TYPE_NUM_ID, count(*) AS lines FROM parquet.`{path}` GROUP BY SALES_TYPE_NUM_ID"
     )
+
+
+HEAVY_HITTER_SHARE = 0.01
+
+
+def approx_item_popularity(spark: SparkSession, folder: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+    """Products on at least ``share`` of all sale lines, with their line counts.
+
+    Counting is one aggregation with map-side combining, so each task ships one
+    partial count per product it saw; the threshold is a scalar subquery over
+    those counts. The counts are exact, which is the zero-error case of the
+    allowed heavy-hitter error.
+    """
+    lines = read_table(spark, folder, "tml_dtl").where(F.col("ITEM_NUM_ID").isNotNull())
+    counts = lines.groupBy("ITEM_NUM_ID").agg(F.count(F.lit(1)).alias("est_lines"))
+    total = counts.agg(F.sum("est_lines")).scalar()
+    return counts.where(F.col("est_lines") >= total * F.lit(share))
+
+
+# Relative standard deviation of the distinct-count sketch (HyperLogLog++).
+DISTINCT_RSD = 0.01
+
+
+def approx_vip_per_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct member cards per store, from a HyperLogLog++ sketch per store."""
+    hdr = read_table(spark, folder, "tml_hdr").where(
+        F.col("SUB_UNIT_NUM_ID").isNotNull() & F.col("VIP_NO").isNotNull()
+    )
+    return hdr.groupBy("SUB_UNIT_NUM_ID").agg(F.approx_count_distinct("VIP_NO", DISTINCT_RSD).alias("members"))

@@ -29,3 +29,32 @@ def test_orphan_report_has_all_checks(spark, sf001):
         "line_without_header", "line_unknown_item", "payment_without_order",
         "payment_unknown_type", "header_unknown_store",
     }
+
+
+def test_heavy_hitters_within_bounds(spark, sf001):
+    from collections import Counter
+
+    items = [r.ITEM_NUM_ID for r in spark.read.parquet(f"{sf001}/tml_dtl.parquet").collect() if r.ITEM_NUM_ID is not None]
+    true = Counter(items)
+    total = len(items)
+    got = {r.ITEM_NUM_ID: r.est_lines for r in reports.approx_item_popularity(spark, sf001).collect()}
+    for item, c in true.items():
+        if c >= 0.01 * total:
+            assert item in got
+        if c < 0.009 * total:
+            assert item not in got
+    for item, est in got.items():
+        assert abs(est - true[item]) <= 0.001 * total
+
+
+def test_distinct_members_within_bounds(spark, sf001):
+    from collections import defaultdict
+
+    cards = defaultdict(set)
+    for r in spark.read.parquet(f"{sf001}/tml_hdr.parquet").collect():
+        if r.SUB_UNIT_NUM_ID is not None and r.VIP_NO is not None:
+            cards[r.SUB_UNIT_NUM_ID].add(r.VIP_NO)
+    got = {r.SUB_UNIT_NUM_ID: r.members for r in reports.approx_vip_per_store(spark, sf001).collect()}
+    assert got.keys() == cards.keys()
+    for store, s in cards.items():
+        assert abs(got[store] - len(s)) <= max(0.05 * len(s), 5)
