@@ -64,3 +64,21 @@ def calendar_fields(ts: Column) -> dict[str, Column]:
         "f_week": F.dayofweek(ts),
         "f_hour": F.hour(ts),
     }
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Microseconds from ``start`` to ``end`` for TIMESTAMP_NTZ columns, independent of time zone.
+
+    The difference of two zone-less timestamps is a day-time interval; its
+    fields are summed directly, so no session time zone (and no daylight-saving
+    shift) enters the result.
+    """
+    s = F.col(start) if isinstance(start, str) else start
+    e = F.col(end) if isinstance(end, str) else end
+    iv = e - s
+    seconds = (
+        F.extract(F.lit("DAY"), iv).cast("bigint") * 86400
+        + F.extract(F.lit("HOUR"), iv).cast("bigint") * 3600
+        + F.extract(F.lit("MINUTE"), iv).cast("bigint") * 60
+    )
+    return seconds * 1_000_000 + (F.extract(F.lit("SECOND"), iv) * 1_000_000).cast("bigint")

@@ -19,6 +19,7 @@ from ledgerline.operators.clean import keep_live_rows, keep_live_rows_numeric
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.nest import empty_if_null, first_per_key, nest_rows
 from ledgerline.session import output_path, read_table
+from ledgerline.sources.documents import KeyedDocumentTable
 
 HEADER_FIELDS = [
     "TML_NUM_ID", "SUB_UNIT_NUM_ID", "DATA_SIGN", "VIP_TYPE", "TYPE_NUM_ID", "TRAN_TYPE_NUM_ID",
@@ -186,6 +187,15 @@ def write_document_collection(df: DataFrame, path: str, key: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def upsert_sale_documents(tables: RetailTables, target: KeyedDocumentTable) -> int:
+    """Merges the documents of ``tables`` into ``target`` by line id; returns the table version.
+
+    New lines are inserted and lines whose document changed (a new header,
+    more payments) replaced; loading the same tables again changes nothing.
+    """
+    return target.merge(build_sale_documents(tables))
+
+
 def sale_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the sale documents and writes them to the ``sale_documents`` collection."""
     docs = sale_documents_frame(spark, folder)

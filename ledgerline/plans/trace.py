@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledgerline.functions.times import micros_between
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.nest import nest_rows
 from ledgerline.session import read_table
@@ -226,7 +227,7 @@ def defect_pareto(spark: SparkSession, folder: str) -> DataFrame:
 def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
     """Per machine and inspection day: records, late arrivals (over an hour), largest delay."""
     insp = _inspections(spark, folder)
-    delay_us = F.timestamp_diff("MICROSECOND", F.col("INSPECT_TIME"), F.col("UPLOAD_TIME"))
+    delay_us = micros_between("INSPECT_TIME", "UPLOAD_TIME")
     once = insp.groupBy("MACHINE", F.to_date("INSPECT_TIME").alias("day"), "INSP_ID").agg(
         F.max(delay_us).alias("_delay_us")
     )
