@@ -48,7 +48,8 @@ def basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, folder: str) -> tuple[DataFrame, FPGrowthModel]:
-    baskets = order_baskets_frame(spark, folder).persist()
+    """Baskets and the FP-growth model fitted on them (the fit caches its own input)."""
+    baskets = order_baskets_frame(spark, folder)
     return baskets, mining.fit_fpgrowth(baskets, MIN_SUPPORT, MIN_CONFIDENCE)
 
 

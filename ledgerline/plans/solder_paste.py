@@ -97,7 +97,7 @@ def _kmeans_model(spark: SparkSession, folder: str, points: DataFrame) -> KMeans
 
 def spi_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """Two-cluster k-means of SPI readings: centre, size and total cost per cluster."""
-    points = _points(spark, folder).persist()
+    points = _points(spark, folder)
     model = _kmeans_model(spark, folder, points)
     centers = centers_frame(spark, model.clusterCenters())
     return cluster_summary(assign(model, points), centers)
@@ -105,7 +105,7 @@ def spi_kmeans(spark: SparkSession, folder: str) -> DataFrame:
 
 def spi_cluster_assign(spark: SparkSession, folder: str) -> DataFrame:
     """Every SPI point with the label of its nearest k-means centre."""
-    points = _points(spark, folder).persist()
+    points = _points(spark, folder)
     model = _kmeans_model(spark, folder, points)
     return assign(model, points).select("INSP_ID", "features", "cluster")
 
@@ -159,6 +159,7 @@ def spi_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = SWEEP_KS
         centers = centers_frame(spark, model.clusterCenters())
         cost = cluster_summary(assign(model, points), centers).first()["cost"]
         rows.append((k, float(cost), [[float(x) for x in c] for c in model.clusterCenters()]))
+    points.unpersist()
     schema = T.StructType([
         T.StructField("k", T.IntegerType()),
         T.StructField("cost", T.DoubleType()),
@@ -189,7 +190,7 @@ def mixture_components(spark: SparkSession, model: GaussianMixtureModel) -> Data
 
 def spi_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Two-component Gaussian mixture of SPI readings, fitted to convergence, saved and reloaded."""
-    points = _points(spark, folder).persist()
+    points = _points(spark, folder)
     model = fit_mixture(points)
     path = output_path(spark, "models", "spi_mixture")
     model.write().overwrite().save(path)
