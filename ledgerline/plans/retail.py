@@ -99,17 +99,20 @@ def order_time_columns(df: DataFrame, col: str = "ORDER_DATE") -> DataFrame:
 def live_headers(t: RetailTables) -> DataFrame:
     """Each order's earliest live header among those whose store is live, with the store's fields.
 
-    Headers whose creation time is unknown come last.
+    Headers whose creation time is unknown come last. The earliest header is
+    chosen first (a semi join checks for a live store); the store join comes
+    after, so repeated store rows multiply matches as a join does.
     """
     stores = keep_live_rows_numeric(t.stores).select("SUB_UNIT_NUM_ID", "SUB_UNIT_NAME", "SUB_UNIT_TYPE")
+    stores = broadcast_if_small(stores)
     headers = (
         keep_live_rows(t.headers)
         .where(F.col("SUB_UNIT_NUM_ID").isNotNull())
         .select(*[c for c in HEADER_FIELDS if c not in ("DATA_SIGN", "TENANT_NUM_ID")], "CREATE_DTME")
-        .join(broadcast_if_small(stores), "SUB_UNIT_NUM_ID")
+        .join(stores.select("SUB_UNIT_NUM_ID"), "SUB_UNIT_NUM_ID", "left_semi")
     )
     first = first_per_key(headers, "TML_NUM_ID", [F.col("CREATE_DTME").asc_nulls_last()])
-    return first.drop("CREATE_DTME")
+    return first.drop("CREATE_DTME").join(stores, "SUB_UNIT_NUM_ID")
 
 
 def cash_lists(t: RetailTables) -> DataFrame:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from ledgerline.functions.times import micros_between
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.nest import nest_rows
+from ledgerline.operators.ranking import rank_within_groups
 from ledgerline.session import read_table
 
 AOI = "AOI"
@@ -97,13 +98,13 @@ def serial_pairs(units: DataFrame, marks: DataFrame) -> DataFrame:
     """Per panel, tracking codes and marked serials, each sorted as text, paired by position.
 
     Pairs run up to the shorter list; repeated marked serials each take a
-    position; NULL panels never pair.
+    position; NULL panels never pair. Positions come from a skew-safe ranking,
+    so a panel id shared by a large share of rows is still spread over tasks.
     """
-    by_panel = Window.partitionBy("panel").orderBy("code")
     old = units.where(F.col("m_pid").isNotNull()).select(F.col("m_pid").alias("panel"), F.col("sn").alias("code"))
-    old = old.withColumn("pos", F.row_number().over(by_panel)).withColumnRenamed("code", "old_sn")
+    old = rank_within_groups(old, "panel", "code").withColumnRenamed("code", "old_sn")
     new = marks.where(F.col("panelid").isNotNull()).select(F.col("panelid").alias("panel"), F.col("sn").alias("code"))
-    new = new.withColumn("pos", F.row_number().over(by_panel)).withColumnRenamed("code", "new_sn")
+    new = rank_within_groups(new, "panel", "code").withColumnRenamed("code", "new_sn")
     return old.join(new, ["panel", "pos"]).select("panel", "pos", "old_sn", "new_sn")
 
 

@@ -1,0 +1,22 @@
+from __future__ import annotations
+
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from ledgerline.operators.ranking import rank_within_groups
+
+
+def test_rank_matches_row_number_with_a_hot_group(spark):
+    # One group holds most rows, with repeated order values; small groups around it.
+    rows = [("hot", f"c{i % 700:04d}") for i in range(5000)]
+    rows += [(f"g{i % 37}", f"c{i:05d}") for i in range(900)]
+    df = spark.createDataFrame(rows, "g string, o string")
+    got = rank_within_groups(df, "g", "o", slices=16)
+    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o")))
+    assert sorted(map(tuple, got.select("g", "o", "pos").collect())) == sorted(
+        map(tuple, want.select("g", "o", "pos").collect())
+    )
+    hot_slices = df.repartitionByRange(16, "g", "o").where(F.col("g") == "hot").select(
+        F.spark_partition_id()
+    ).distinct().count()
+    assert hot_slices > 1
