@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import mining
 from ledgerline.plans.retail import sale_documents_frame
-from ledgerline.session import output_path
+from ledgerline.session import fresh_path, output_path
 
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.04
@@ -124,7 +124,7 @@ def basket_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     stored model exactly as a later scoring job would use it.
     """
     baskets, model = _fit(spark, folder)
-    path = output_path(spark, "models", "basket_rules")
+    path = fresh_path(spark, "models", "basket_rules")
     model.write().overwrite().save(path)
     stored = FPGrowthModel.load(path)
     return mining.apply_rules(baskets, mining.rules_of(stored), "TML_NUM_ID").select(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ledgerline.session import output_path, read_table
+from ledgerline.session import fresh_path, read_table
 
 SPI = "SPI"
 # Three decimal numbers separated by runs of spaces, with optional surrounding spaces.
@@ -90,7 +90,7 @@ def cluster_summary(assigned: DataFrame, centers: DataFrame) -> DataFrame:
 def _kmeans_model(spark: SparkSession, folder: str, points: DataFrame) -> KMeansModel:
     """Fits k-means, saves the model, and returns the reloaded copy that all scoring uses."""
     model = fit_kmeans(points, KMEANS_K)
-    path = output_path(spark, "models", "spi_kmeans")
+    path = fresh_path(spark, "models", "spi_kmeans")
     model.write().overwrite().save(path)
     return KMeansModel.load(path)
 
@@ -145,7 +145,7 @@ def silhouette(assigned: DataFrame, dims: int = 3) -> DataFrame:
 def spi_silhouette(spark: SparkSession, folder: str) -> DataFrame:
     """Silhouette of the two-cluster k-means assignment; the assignment is kept as a side output."""
     assigned = spi_cluster_assign(spark, folder)
-    path = output_path(spark, "scores", "spi_assignment")
+    path = fresh_path(spark, "scores", "spi_assignment")
     assigned.write.mode("overwrite").parquet(path)
     return silhouette(spark.read.parquet(path))
 
@@ -192,7 +192,7 @@ def spi_mixture(spark: SparkSession, folder: str) -> DataFrame:
     """Two-component Gaussian mixture of SPI readings, fitted to convergence, saved and reloaded."""
     points = _points(spark, folder)
     model = fit_mixture(points)
-    path = output_path(spark, "models", "spi_mixture")
+    path = fresh_path(spark, "models", "spi_mixture")
     model.write().overwrite().save(path)
     return mixture_components(spark, GaussianMixtureModel.load(path))
 
@@ -219,7 +219,7 @@ def spi_libsvm_points(points: DataFrame) -> DataFrame:
 
 def libsvm_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Writes labelled SPI feature vectors as LIBSVM text and reads them back with three features."""
-    path = output_path(spark, "exports", "spi_libsvm")
+    path = fresh_path(spark, "exports", "spi_libsvm")
     spi_libsvm_points(_points(spark, folder)).write.mode("overwrite").format("libsvm").save(path)
     back = spark.read.format("libsvm").option("numFeatures", 3).load(path)
     return back.select(F.col("label").cast("double"), vector_to_array("features").alias("features"))
