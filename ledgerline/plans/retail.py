@@ -19,7 +19,7 @@ from ledgerline.operators.clean import keep_live_rows, keep_live_rows_numeric
 from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.nest import empty_if_null, first_per_key, nest_rows
 from ledgerline.session import output_path, read_table
-from ledgerline.sources.documents import KeyedDocumentTable
+from ledgerline.sources.documents import KeyedDocumentTable, read_documents, write_documents
 
 HEADER_FIELDS = [
     "TML_NUM_ID", "SUB_UNIT_NUM_ID", "DATA_SIGN", "VIP_TYPE", "TYPE_NUM_ID", "TRAN_TYPE_NUM_ID",
@@ -186,8 +186,8 @@ def write_document_collection(df: DataFrame, path: str, key: str) -> DataFrame:
     duplicated. Rows are clustered by key within files, which keeps Parquet
     min/max statistics tight for lookups by key.
     """
-    df.sortWithinPartitions(key).write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    write_documents(df.sortWithinPartitions(key), path)
+    return read_documents(df.sparkSession, path)
 
 
 def upsert_sale_documents(tables: RetailTables, target: KeyedDocumentTable) -> int:

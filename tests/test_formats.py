@@ -52,3 +52,17 @@ def test_orc_lookup_by_serial(spark, sf001):
         map(tuple, src.where(F.col("sn") == sn).collect())
     )
     assert "sn" in str(orc.where(F.col("sn") == sn)._jdf.queryExecution().executedPlan())
+
+
+def test_document_collection_json_round_trip(spark, sf001, tmp_path):
+    from ledgerline.sources.documents import read_documents, write_documents
+
+    # Nested documents with a NULL field and an empty list survive a JSON collection.
+    docs = spark.createDataFrame(
+        [(1, "a", [(1, 2.5)]), (2, None, [])], "id long, name string, items array<struct<k:int,v:double>>"
+    )
+    path = str(tmp_path / "docs")
+    write_documents(docs, path, fmt="json")
+    write_documents(docs, path, fmt="json")
+    back = read_documents(spark, path, fmt="json", schema=docs.schema)
+    assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
