@@ -355,3 +355,34 @@ def approx_vip_per_store(spark: SparkSession, folder: str) -> DataFrame:
         F.col("SUB_UNIT_NUM_ID").isNotNull() & F.col("VIP_NO").isNotNull()
     )
     return hdr.groupBy("SUB_UNIT_NUM_ID").agg(F.approx_count_distinct("VIP_NO", DISTINCT_RSD).alias("members"))
+
+
+BALANCE_TOLERANCE = 0.005
+
+
+def order_balance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per order with documents: line amount, discount, amount paid and whether they agree.
+
+    ``paid`` sums the order's payments once (documents repeat them on every
+    line). ``gap`` is paid minus line amount; ``balanced`` is true when the gap
+    is under half a cent. NULL amounts are ignored; an order with no payment
+    has ``paid`` NULL and is not balanced.
+    """
+    docs = _documents(spark, folder)
+    per_order = docs.groupBy("TML_NUM_ID").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("f_amount").alias("line_amount"),
+        F.sum("deduct_amount").alias("deduct"),
+        F.any_value("cashList").alias("_cash"),
+    )
+    paid = F.aggregate(
+        F.filter("_cash", lambda c: c["pay_amount"].isNotNull()),
+        F.lit(None).cast("double"),
+        lambda acc, c: F.coalesce(acc, F.lit(0.0)) + c["pay_amount"],
+    )
+    out = per_order.withColumn("paid", paid).drop("_cash")
+    gap = F.col("paid") - F.col("line_amount")
+    return out.select(
+        "TML_NUM_ID", "lines", "line_amount", "deduct", "paid", gap.alias("gap"),
+        F.coalesce(F.abs(gap) < BALANCE_TOLERANCE, F.lit(False)).alias("balanced"),
+    )

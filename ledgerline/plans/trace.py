@@ -237,3 +237,16 @@ def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.when(F.col("_delay_us") > LATE_AFTER_SECONDS * 1_000_000, 1)).alias("late"),
         F.floor(F.max("_delay_us") / 1_000_000).cast("bigint").alias("max_delay_s"),
     )
+
+
+def unit_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Per inspected and tested unit: first inspection, last functional test and hours between."""
+    docs = unit_trace_frame(spark, folder).where(F.col("obj_aoi").isNotNull() & (F.size("obj_ft") > 0))
+    first_seen = F.least(
+        F.array_min(F.transform("obj_aoi", lambda r: r["INSPECT_TIME"])),
+        F.array_min(F.transform("obj_spi", lambda r: r["INSPECT_TIME"])),
+    )
+    last_test = F.array_max(F.transform("obj_ft", lambda r: r["TEST_TIME"]))
+    out = docs.select("m_sn", "sn", "wo", first_seen.alias("first_inspection"), last_test.alias("last_test"))
+    hours = micros_between("first_inspection", "last_test") / F.lit(3_600_000_000.0)
+    return out.withColumn("hours", hours)

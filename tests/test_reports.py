@@ -58,3 +58,7 @@ def test_distinct_members_within_bounds(spark, sf001):
     assert got.keys() == cards.keys()
     for store, s in cards.items():
         assert abs(got[store] - len(s)) <= max(0.05 * len(s), 5)
+
+
+def test_order_balance_matches_sql(spark, sf001):
+    assert_same_rows(reports.order_balance(spark, sf001), reference_sql("order_balance"), sf001, places=4)

@@ -41,3 +41,11 @@ def test_yield_and_rework_shapes(spark, sf001):
     assert fpy and all(0 <= r["yield"] <= 1 and r.first_pass <= r.tested for r in fpy)
     rw = trace.rework_units(spark, sf001).collect()
     assert rw and all(r.fixes >= 1 for r in rw)
+
+
+def test_unit_cycle_time(spark, sf001):
+    rows = trace.unit_cycle_time(spark, sf001).collect()
+    assert rows
+    for r in rows:
+        assert r.first_inspection is not None and r.last_test is not None
+        assert abs(r.hours - (r.last_test - r.first_inspection).total_seconds() / 3600) < 1e-9
