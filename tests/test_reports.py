@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.plans import reference_sql, reports
 from tests.oracle import assert_same_rows
@@ -62,3 +63,49 @@ def test_distinct_members_within_bounds(spark, sf001):
 
 def test_order_balance_matches_sql(spark, sf001):
     assert_same_rows(reports.order_balance(spark, sf001), reference_sql("order_balance"), sf001, places=4)
+
+
+def small_tables(spark):
+    """Made-up POS tables: order 1 has two lines and three payments, order 2 two lines and none."""
+    from ledgerline.plans.retail import RetailTables
+
+    hdr = spark.createDataFrame(
+        [(1, 10, "0", "01-8月 -18 03.04.05.0 下午", "2018-08-01 15:04:05"),
+         (2, 10, "0", "02-8月 -18 03.04.05.0 下午", "2018-08-02 15:04:05")],
+        "TML_NUM_ID long, SUB_UNIT_NUM_ID long, DATA_SIGN string, ORDER_DATE string, CREATE_DTME string",
+    ).withColumn("CREATE_DTME", F.col("CREATE_DTME").cast("timestamp_ntz"))
+    for c in ["VIP_TYPE", "TYPE_NUM_ID", "TRAN_TYPE_NUM_ID", "PRV_NUM_ID", "TENANT_NUM_ID", "SO_FROM_TYPE",
+              "VIP_NO", "CHANNEL_NUM_ID"]:
+        hdr = hdr.withColumn(c, F.lit(None).cast("string"))
+    hdr = hdr.withColumn("USR_NUM_ID", F.lit(None).cast("bigint"))
+    lines = spark.createDataFrame(
+        [(11, 1, 100, "2", "0"), (12, 1, 100, "1", "0"), (21, 2, 100, "3", "0"), (22, 2, 100, "x", "0")],
+        "TML_LINE_ID long, TML_NUM_ID long, ITEM_NUM_ID long, QTY string, DATA_SIGN string",
+    )
+    for c in ["TENANT_NUM_ID", "DEDUCT_AMOUNT", "ITEM_NAME", "SALES_TYPE_NUM_ID", "F_AMOUNT", "SIM_ITEM_NAME"]:
+        lines = lines.withColumn(c, F.lit(None).cast("string"))
+    products = spark.createDataFrame([(100, "bag", "990101", "0")], "ITEM_NUM_ID long, ITEM_NAME string, PTY_NUM_3 string, DATA_SIGN string")
+    for c in ["ITEMID", "ITEM_GRADE", "PTY_NUM_1", "PTY_NUM_2", "TENANT_NUM_ID", "PURCHASE_TYPE_NUM_ID", "BRAND_ID"]:
+        products = products.withColumn(c, F.lit(None).cast("string"))
+    stores = spark.createDataFrame([(10, "s", "1", "0")], "SUB_UNIT_NUM_ID long, SUB_UNIT_NAME string, SUB_UNIT_TYPE string, DATA_SIGN string")
+    pays = spark.createDataFrame(
+        [(1, 1, 1, "5.00", "1", "0"), (2, 1, 1, "6.00", "1", "0"), (3, 1, 1, "7.00", "1", "0")],
+        "CASH_NUM_ID long, RESERVED_NO long, PAY_TYPE_ID long, PAY_AMOUNT string, CASH_TYPE_NUM_ID string, DATA_SIGN string",
+    )
+    types = spark.createDataFrame([(1, "cash", "Y", "0")], "PAY_TYPE_ID long, PAY_TYPE_NAME string, IS_REAL string, DATA_SIGN string")
+    return RetailTables(hdr, lines, products, stores, pays, types)
+
+
+def test_documents_and_wide_table_differ_as_designed(spark):
+    from ledgerline.plans.retail import build_sale_documents
+
+    t = small_tables(spark)
+    docs = build_sale_documents(t).collect()
+    assert sorted((d.TML_NUM_ID, len(d.cashList)) for d in docs) == [(1, 3), (1, 3), (2, 0), (2, 0)]
+    assert {d.TML_LINE_ID: d.qty for d in docs} == {11: 2.0, 12: 1.0, 21: 3.0, 22: None}
+    wide = reports.sales_wide_table(t)
+    assert len(wide.columns) == len(set(wide.columns))
+    counts = {}
+    for r in wide.select("TML_NUM_ID").collect():
+        counts[r.TML_NUM_ID] = counts.get(r.TML_NUM_ID, 0) + 1
+    assert counts == {"1": 6}
