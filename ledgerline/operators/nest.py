@@ -6,21 +6,39 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def _order_cols(order_by: Sequence[str | Column]) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in order_by]
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order_by: Sequence[str | Column]) -> DataFrame:
+def _orderable(dtype: T.DataType) -> bool:
+    if isinstance(dtype, T.MapType):
+        return False
+    if isinstance(dtype, T.ArrayType):
+        return _orderable(dtype.elementType)
+    if isinstance(dtype, T.StructType):
+        return all(_orderable(f.dataType) for f in dtype.fields)
+    return not isinstance(dtype, (T.VariantType,))
+
+
+def first_per_key(
+    df: DataFrame, key: str | Sequence[str], order_by: Sequence[str | Column], tie_break: bool = True
+) -> DataFrame:
     """One row per key: the first by ``order_by``; the others are dropped.
 
-    Runs as one hash shuffle on the key and a sort within each partition; the
-    output stays partitioned on the key, so a following join on it reuses the
-    exchange.
+    With ``tie_break`` the remaining columns extend the order, so the choice is
+    the same however rows arrive (a recomputed task picks the same row).
+    A partial top-1 per key runs before the hash shuffle on the key; the output
+    stays partitioned on the key, so a following join on it reuses the exchange.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*_order_cols(order_by))
+    order = _order_cols(order_by)
+    if tie_break:
+        named = {c for c in order_by if isinstance(c, str)} | set(keys)
+        order += [F.col(f"`{f.name}`") for f in df.schema.fields if f.name not in named and _orderable(f.dataType)]
+    w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 
 

@@ -49,3 +49,77 @@ def test_unit_cycle_time(spark, sf001):
     for r in rows:
         assert r.first_inspection is not None and r.last_test is not None
         assert abs(r.hours - (r.last_test - r.first_inspection).total_seconds() / 3600) < 1e-9
+
+
+def python_unit_trace(spark, folder):
+    """Unit documents rebuilt in plain Python from the raw tables, following the job's rules."""
+    insp = spark.read.parquet(f"{folder}/inspection.parquet").collect()
+    units = {}
+    for r in insp:
+        if r.sn is not None:
+            units.setdefault(r.sn, {"AOI": [], "SPI": []}).setdefault(r.STATION, []).append(r)
+    docs = {}
+    for sn, u in units.items():
+        aoi = sorted(u["AOI"], key=lambda r: (r.INSPECT_TIME, r.INSP_ID))
+        spi = sorted(u["SPI"], key=lambda r: (r.INSPECT_TIME, r.INSP_ID))
+        aoi_p = [r.panelId for r in aoi if r.panelId is not None]
+        spi_p = [r.panelId for r in spi if r.panelId is not None]
+        pid = aoi_p[-1] if aoi_p else (spi_p[0] if spi_p else None)
+        wo = aoi[0].workOrder if aoi else (spi[0].workOrder if spi else None)
+        docs[sn] = {"sn": sn, "m_pid": pid, "wo": wo, "aoi": aoi}
+    marks = {}
+    for r in spark.read.parquet(f"{folder}/process_rec.parquet").collect():
+        if r.panelid is not None:
+            marks.setdefault(r.panelid, []).append(r.sn)
+    by_panel = {}
+    for d in docs.values():
+        if d["m_pid"] is not None:
+            by_panel.setdefault(d["m_pid"], []).append(d["sn"])
+    new_sn = {}
+    for p, sns in by_panel.items():
+        for old, new in zip(sorted(sns), sorted(marks.get(p, []))):
+            new_sn[old] = new
+    final = {}
+    for sn in sorted(docs):
+        m = new_sn.get(sn, sn)
+        if m not in final:
+            final[m] = dict(docs[sn], m_sn=m)
+    tests, fixes = {}, {}
+    for r in spark.read.parquet(f"{folder}/func_test.parquet").collect():
+        tests.setdefault(r.sn, []).append(r)
+    for r in spark.read.parquet(f"{folder}/fix_rec.parquet").collect():
+        fixes.setdefault(r.SN, []).append(r)
+    for key in set(tests) | set(fixes):
+        final.setdefault(key, {"sn": None, "m_pid": None, "wo": None, "aoi": None, "m_sn": key})
+    for m, d in final.items():
+        d["ft"] = sorted(tests.get(m, []), key=lambda r: (r.TEST_TIME, r.TEST_ID))
+        if d["aoi"] is None and m not in tests:
+            d["ft"] = None
+        d["fix"] = fixes.get(m, [])
+    return final
+
+
+def test_yield_and_rework_match_python(spark, sf001):
+    docs = python_unit_trace(spark, sf001)
+    want_yield = {}
+    for d in docs.values():
+        if d["ft"] and d["wo"] is not None:
+            w = want_yield.setdefault(d["wo"], [0, 0, 0])
+            w[0] += 1
+            w[1] += d["ft"][0].RESULT == "PASS"
+            w[2] += d["ft"][-1].RESULT == "PASS"
+    got_yield = {r.wo: [r.tested, r.first_pass, r.final_pass] for r in trace.first_pass_yield(spark, sf001).collect()}
+    assert got_yield == want_yield
+
+    want_rework = {}
+    for m, d in docs.items():
+        if d["fix"]:
+            ft = d["ft"] or []
+            last_fix = max(f.FIX_TIME for f in d["fix"])
+            want_rework[m] = (
+                len(d["fix"]), len(ft), ft[-1].RESULT if ft else None,
+                any(t.TEST_TIME > last_fix for t in ft), d["aoi"] is None,
+            )
+    got_rework = {r.m_sn: (r.fixes, r.tests, r.last_result, r.tested_after_fix, r.stub)
+                  for r in trace.rework_units(spark, sf001).collect()}
+    assert got_rework == want_rework
