@@ -36,10 +36,14 @@ def build_baskets(df: DataFrame, key: str, item: str, extra: Sequence[str] = ())
 def fit_fpgrowth(
     baskets: DataFrame, min_support: float, min_confidence: float, num_partitions: int | None = None
 ) -> FPGrowthModel:
-    """Fits parallel FP-growth; an itemset is frequent in at least ceil(min_support * N) baskets."""
+    """Fits parallel FP-growth; an itemset is frequent in at least ceil(min_support * N) baskets.
+
+    Mining runs in ``num_partitions`` groups (default: the session's shuffle
+    partition count) rather than inheriting the input's partitioning.
+    """
     fp = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence)
-    if num_partitions:
-        fp = fp.setNumPartitions(num_partitions)
+    partitions = num_partitions or int(baskets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    fp = fp.setNumPartitions(partitions)
     return fp.fit(baskets.select("items"))
 
 
@@ -70,29 +74,52 @@ def group_rules(rules: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def apply_rules(baskets: DataFrame, rules: DataFrame, key: str) -> DataFrame:
+def key_by_rarest_item(antecedents: DataFrame, item_freq: DataFrame) -> DataFrame:
+    """Adds ``_key`` to a table of distinct antecedents: its item found in the fewest baskets.
+
+    Ties go to the smaller item. ``item_freq`` (``item``, ``freq``) has one row
+    per frequent item, so it is bounded by the number of distinct items and
+    goes through the size-checked broadcast.
+    """
+    freq = broadcast_if_small(item_freq.select(F.col("item").alias("_item"), F.col("freq").alias("_freq")))
+    per_item = antecedents.select("antecedent", F.explode("antecedent").alias("_item")).join(freq, "_item")
+    keys = per_item.groupBy("antecedent").agg(F.min(F.struct("_freq", "_item"))["_item"].alias("_key"))
+    return antecedents.join(keys, "antecedent")
+
+
+def apply_rules(baskets: DataFrame, rules: DataFrame, key: str, item_freq: DataFrame | None = None) -> DataFrame:
     """Adds ``prediction``: consequents of every rule whose antecedent the basket contains,
     minus items already in the basket, sorted ascending; ``[]`` when none applies.
 
-    Rules are matched through their antecedent's first item: each basket item
-    meets only the rules starting with it, then containment is checked. The
-    rule table goes through the size-checked broadcast; baskets are never
-    shuffled for the match, and regrouping by the basket key reuses their
-    partitioning.
+    Rules are first grouped by antecedent. Each antecedent is keyed by one of
+    its items (the rarest when ``item_freq`` is given, else the first), and
+    each basket item meets only the antecedents keyed on it, so common items
+    such as the shopping bag meet few of them. Containment of the other items
+    is a chain of ``array_contains`` tests, one per antecedent position, which
+    stays in generated code. The antecedent table goes through the size-checked
+    broadcast; baskets are never shuffled for the match, and regrouping by the
+    basket key reuses their partitioning.
     """
-    keyed = rules.select(
-        F.col("antecedent")[0].alias("_first"), "antecedent", "consequent"
-    )
-    exploded = baskets.select(key, "items", F.explode("items").alias("_first"))
+    by_antecedent = rules.groupBy("antecedent").agg(F.collect_set("consequent").alias("_then"))
+    if item_freq is not None:
+        keyed = key_by_rarest_item(by_antecedent, item_freq)
+    else:
+        keyed = by_antecedent.withColumn("_key", F.col("antecedent")[0])
+    keyed = keyed.select("_key", "antecedent", "_then")
+    longest = keyed.agg(F.max(F.size("antecedent"))).first()[0] or 0
+    contained = F.lit(True)
+    for i in range(longest):
+        contained = contained & F.coalesce(F.array_contains("items", F.get("antecedent", i)), F.lit(True))
+    exploded = baskets.select(key, "items", F.explode("items").alias("_key"))
     hits = (
-        exploded.join(broadcast_if_small(keyed), "_first")
-        .where(F.forall("antecedent", lambda x: F.array_contains(F.col("items"), x)))
-        .where(~F.array_contains(F.col("items"), F.col("consequent")))
+        exploded.join(broadcast_if_small(keyed), "_key")
+        .where(contained)
         .groupBy(key)
-        .agg(F.sort_array(F.collect_set("consequent")).alias("prediction"))
+        .agg(F.array_distinct(F.flatten(F.collect_list("_then"))).alias("_then"))
     )
     out = baskets.join(hits, key, "left")
-    return out.withColumn("prediction", F.coalesce("prediction", F.array().cast("array<string>")))
+    prediction = F.sort_array(F.array_except(F.coalesce("_then", F.array().cast("array<string>")), F.col("items")))
+    return out.withColumn("prediction", prediction).drop("_then")
 
 
 def _cut(df: DataFrame) -> DataFrame:

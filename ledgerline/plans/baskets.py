@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import mining
 from ledgerline.plans.retail import sale_documents_frame
-from ledgerline.session import fresh_path, output_path
+from ledgerline.session import fresh_path, materialized, output_path
 
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.04
@@ -47,15 +47,31 @@ def basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
     return counts.select("size", "baskets", (F.col("baskets") / total).alias("share"))
 
 
-def _fit(spark: SparkSession, folder: str) -> tuple[DataFrame, FPGrowthModel]:
-    """Baskets and the FP-growth model fitted on them (the fit caches its own input)."""
+def _fit(
+    spark: SparkSession, folder: str, store_baskets: bool = False, store_model: bool = True
+) -> tuple[DataFrame, FPGrowthModel]:
+    """Baskets and the FP-growth model fitted on them.
+
+    The fit caches its own input. With ``store_baskets`` the baskets are written
+    once to a folder of this run, so later scoring reads them instead of
+    rebuilding the documents. With ``store_model`` the model is saved and
+    reloaded: saving mines the itemsets once, and rule generation, reports and
+    scoring then read them from the stored model instead of mining again.
+    """
+    run = fresh_path(spark, "mining", "run")
     baskets = order_baskets_frame(spark, folder)
-    return baskets, mining.fit_fpgrowth(baskets, MIN_SUPPORT, MIN_CONFIDENCE)
+    if store_baskets:
+        baskets = materialized(baskets, f"{run}/baskets", by="TML_NUM_ID")
+    model = mining.fit_fpgrowth(baskets, MIN_SUPPORT, MIN_CONFIDENCE)
+    if not store_model:
+        return baskets, model
+    model.write().save(f"{run}/model")
+    return baskets, FPGrowthModel.load(f"{run}/model")
 
 
 def frequent_itemsets(spark: SparkSession, folder: str) -> DataFrame:
     """Category sets in at least 0.1% of baskets (rounded up), of every size, with counts."""
-    _, model = _fit(spark, folder)
+    _, model = _fit(spark, folder, store_model=False)
     return mining.itemsets_of(model)
 
 
@@ -121,12 +137,11 @@ def basket_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     """Categories suggested for every basket by the mined rules.
 
     The fitted model is saved and reloaded, so recommendations come from the
-    stored model exactly as a later scoring job would use it.
+    stored model exactly as a later scoring job would use it; its rule table
+    is stored once and matched against the stored baskets.
     """
-    baskets, model = _fit(spark, folder)
-    path = fresh_path(spark, "models", "basket_rules")
-    model.write().overwrite().save(path)
-    stored = FPGrowthModel.load(path)
-    return mining.apply_rules(baskets, mining.rules_of(stored), "TML_NUM_ID").select(
-        "TML_NUM_ID", "items", "prediction"
-    )
+    baskets, model = _fit(spark, folder, store_baskets=True)
+    rules = materialized(mining.rules_of(model), fresh_path(spark, "mining", "rules"))
+    items = mining.itemsets_of(model).where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
+    out = mining.apply_rules(baskets, rules, "TML_NUM_ID", item_freq=items)
+    return out.select("TML_NUM_ID", "items", "prediction")

@@ -68,3 +68,19 @@ def enable_legacy_charsets(spark: SparkSession) -> None:
     """
     spark.conf.set("spark.sql.legacy.javaCharsets", "true")
     spark.conf.set("spark.sql.legacy.codingErrorAction", "true")
+
+
+def materialized(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
+    """Writes ``df`` as Parquet at ``path`` and returns the stored copy.
+
+    Used where a result feeds several later steps: they read the stored files
+    instead of recomputing the plan, and the lineage is cut, so losing an
+    executor later never forces the upstream work to run again. With ``by``
+    the rows are first hash-partitioned on that column into the session's
+    shuffle partition count, so the stored copy is read back with that much
+    parallelism however small the data is.
+    """
+    if by is not None:
+        df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
