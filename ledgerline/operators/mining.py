@@ -140,12 +140,14 @@ def mine_by_group(
     ``baskets`` has the group columns, ``key`` and ``items`` (distinct,
     sorted). ``min_count`` is an expression over the group's basket count
     ``n_baskets``. Returns (itemsets with group, items, freq) and the per-group
-    basket counts.
+    basket counts. The baskets are checkpointed first, so every level reads
+    them from the checkpoint instead of recomputing their lineage.
     """
     g = list(group)
     if not g:
         baskets = baskets.withColumn("_all", F.lit(0))
         g = ["_all"]
+    baskets = _cut(baskets.select(*g, key, "items"))
     sizes = baskets.groupBy(*g).agg(F.count(F.lit(1)).alias("n_baskets"))
     thresholds = sizes.select(*g, "n_baskets", min_count.alias("min_count"))
     thresholds = _cut(thresholds)
