@@ -29,7 +29,7 @@ def build_baskets(df: DataFrame, key: str, item: str, extra: Sequence[str] = ())
     """
     rows = df.where(F.col(item).isNotNull()).select(key, *extra, F.col(item).cast("string").alias("_item"))
     aggs = [F.sort_array(F.collect_set("_item")).alias("items")]
-    aggs += [F.first(c, ignorenulls=True).alias(c) for c in extra]
+    aggs += [F.min(c).alias(c) for c in extra]
     return rows.groupBy(key).agg(*aggs)
 
 

@@ -97,3 +97,21 @@ def test_edge_texts(spark, tmp_path):
     assert strict == {1}
     schema = jobs.measurement_schema(spark, folder).collect()[0]
     assert schema.objects == 3 and "probe" in schema.schema
+
+
+def test_expand_json_column_infers_nested_structs(spark):
+    from ledgerline.functions.json_columns import expand_json_column, inferred_json_schema
+
+    # Made-up JSON rows: a nested object, a missing field, a null and a non-object line.
+    rows = [(1, '{"name":"a","address":{"city":"X","state":"Y"},"n":3}'),
+            (2, '{"name":"b","address":{"city":"Z"}}'),
+            (3, '{"name":null,"n":4.5}'),
+            (4, "not json")]
+    df = spark.createDataFrame(rows, "id int, doc string")
+    ddl = inferred_json_schema(df, "doc")
+    assert ddl.startswith("STRUCT<") and "address: STRUCT<city: STRING, state: STRING>" in ddl
+    out = {r.id: r for r in expand_json_column(df, "doc").collect()}
+    assert out[1].address.city == "X" and out[1].n == 3
+    assert out[2].address.state is None and out[2].n is None
+    assert out[3].name is None and float(out[3].n) == 4.5
+    assert out[4].name is None and out[4].address is None
