@@ -28,8 +28,10 @@ def first_per_key(
 ) -> DataFrame:
     """One row per key: the first by ``order_by``; the others are dropped.
 
-    With ``tie_break`` the remaining columns extend the order, so the choice is
-    the same however rows arrive (a recomputed task picks the same row).
+    With ``tie_break`` the remaining columns, in schema order and ascending
+    with NULLs last, extend the order: the choice is the same however rows
+    arrive (a recomputed task picks the same row), and among tied rows the one
+    with values wins over one with gaps.
     A partial top-1 per key runs before the hash shuffle on the key; the output
     stays partitioned on the key, so a following join on it reuses the exchange.
     """
@@ -37,7 +39,10 @@ def first_per_key(
     order = _order_cols(order_by)
     if tie_break:
         named = {c for c in order_by if isinstance(c, str)} | set(keys)
-        order += [F.col(f"`{f.name}`") for f in df.schema.fields if f.name not in named and _orderable(f.dataType)]
+        order += [
+            F.col(f"`{f.name}`").asc_nulls_last()
+            for f in df.schema.fields if f.name not in named and _orderable(f.dataType)
+        ]
     w = Window.partitionBy(*keys).orderBy(*order)
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).drop("_rn")
 

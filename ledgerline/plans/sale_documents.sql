@@ -1,10 +1,13 @@
 -- One document per live sale line with its earliest live header (live store), product, payments and time fields.
+-- Headers tied on creation time are ordered by their other columns, ascending with NULLs last.
 WITH stores AS (
   SELECT SUB_UNIT_NUM_ID, SUB_UNIT_NAME, SUB_UNIT_TYPE FROM sub_unit
   WHERE regexp_full_match(DATA_SIGN, '[+-]?[0-9]+') AND TRY_CAST(DATA_SIGN AS DECIMAL(38,0)) = 0
 ), hdr_ranked AS (
   SELECT h.*, s.SUB_UNIT_NAME, s.SUB_UNIT_TYPE,
-         row_number() OVER (PARTITION BY h.TML_NUM_ID ORDER BY h.CREATE_DTME) AS rn
+         row_number() OVER (PARTITION BY h.TML_NUM_ID ORDER BY h.CREATE_DTME, h.SUB_UNIT_NUM_ID, h.VIP_TYPE,
+           h.TYPE_NUM_ID, h.TRAN_TYPE_NUM_ID, h.PRV_NUM_ID, h.SO_FROM_TYPE, h.USR_NUM_ID, h.VIP_NO,
+           h.CHANNEL_NUM_ID, h.ORDER_DATE) AS rn
   FROM tml_hdr h JOIN stores s ON h.SUB_UNIT_NUM_ID = s.SUB_UNIT_NUM_ID
   WHERE h.DATA_SIGN = '0'
 ), hdr_parts AS (
