@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measurements import binds_strictly, measurement_array, measurement_struct
-from ledgerline.session import output_path, read_table
+from ledgerline.session import output_path, read_table, spread
 
 MEASUREMENT_COLUMNS = ["TEST_ID", "sn", "pos", "item", "value", "lo", "hi", "unit"]
 
 
 def _parsed(spark: SparkSession, folder: str) -> DataFrame:
-    tests = read_table(spark, folder, "func_test")
+    tests = spread(read_table(spark, folder, "func_test"))
     return tests.select("TEST_ID", "sn", "RESULT_JSON", measurement_array(F.col("RESULT_JSON")).alias("_arr"))
 
 

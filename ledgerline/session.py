@@ -84,3 +84,17 @@ def materialized(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
         df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` spread round-robin over the default parallelism when it has fewer partitions.
+
+    For CPU-heavy per-row work (parsing text) on inputs that arrive as a few
+    large files: without it a single task would parse everything. Inputs that
+    already have at least as many partitions as the cluster has cores are left
+    as they are, with no shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
