@@ -66,3 +66,12 @@ def test_measures_parse(spark):
     vals = ["2", "x", " 2", "-1", "0.125", "1,200.00", "NaN", "", None]
     df = spark.createDataFrame([(v,) for v in vals], "v string").select(text_to_double("v").alias("d"))
     assert [r.d for r in df.collect()] == [2.0, None, 2.0, -1.0, 0.125, None, None, None, None]
+
+
+def test_command_line_runs_a_job(spark, sf001, tmp_path):
+    from ledgerline.__main__ import main
+
+    out = str(tmp_path / "labels")
+    main(["reports.store_name_labels", sf001, out, "--format", "json"])
+    rows = spark.read.json(out).collect()
+    assert rows and all(r.label.startswith("Name: ") for r in rows)
