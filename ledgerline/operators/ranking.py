@@ -4,9 +4,10 @@ A plain ``row_number() OVER (PARTITION BY g ORDER BY o)`` sends every row of a
 group to one task. Here rows are first range-partitioned on (g, o), so a large
 group is cut into consecutive slices held by different tasks. Each slice is
 numbered locally, and a slice's numbers are shifted by the row count of the
-same group in earlier slices. Range boundaries fall inside at most one group
-each, so the table of shifts has at most two rows per partition and is safe
-to broadcast.
+same group in earlier slices. A per-row id is the last range key, so even
+many copies of one row are cut into slices. Range boundaries fall inside at
+most one group each, so the table of shifts has at most two rows per
+partition and is safe to broadcast.
 """
 
 from __future__ import annotations
@@ -19,9 +20,12 @@ def rank_within_groups(df: DataFrame, group: str, order: str, name: str = "pos",
     """Adds ``name``: 1, 2, ... within each ``group`` in ascending ``order`` (ties in any order)."""
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, F.col(group), F.col(order)).withColumn("_slice", F.spark_partition_id())
+    salted = df.withColumn("_salt", F.monotonically_increasing_id())
+    ranged = salted.repartitionByRange(n, F.col(group), F.col(order), F.col("_salt")).withColumn(
+        "_slice", F.spark_partition_id()
+    )
     local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", group).orderBy(order))
+        "_local", F.row_number().over(Window.partitionBy("_slice", group).orderBy(order, "_salt"))
     )
     sizes = ranged.groupBy("_slice", group).agg(F.count(F.lit(1)).alias("_n"))
     spanning = sizes.groupBy(group).agg(F.count(F.lit(1)).alias("_slices")).where(F.col("_slices") > 1)
@@ -30,5 +34,5 @@ def rank_within_groups(df: DataFrame, group: str, order: str, name: str = "pos",
     shifts = split.select("_slice", group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_shift"))
     out = local.join(F.broadcast(shifts), ["_slice", group], "left")
     return out.withColumn(name, (F.col("_local") + F.coalesce("_shift", F.lit(0))).cast("int")).drop(
-        "_slice", "_local", "_shift"
+        "_slice", "_local", "_shift", "_salt"
     )

@@ -20,3 +20,13 @@ def test_rank_matches_row_number_with_a_hot_group(spark):
         F.spark_partition_id()
     ).distinct().count()
     assert hot_slices > 1
+
+
+def test_copies_of_one_row_are_split_across_slices(spark):
+    rows = [("hot", "same")] * 3000 + [("cold", f"c{i}") for i in range(100)]
+    df = spark.createDataFrame(rows, "g string, o string")
+    got = rank_within_groups(df, "g", "o", slices=8)
+    hot = sorted(r.pos for r in got.where(F.col("g") == "hot").collect())
+    assert hot == list(range(1, 3001))
+    cold = sorted(r.pos for r in got.where(F.col("g") == "cold").collect())
+    assert cold == list(range(1, 101))
