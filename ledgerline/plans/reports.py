@@ -28,7 +28,12 @@ def _documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def member_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Per loyalty card: orders, lines, amount, first and last order time, stores visited."""
-    docs = _documents(spark, folder).where(F.col("VIP_NO").isNotNull())
+    return member_spend_of(_documents(spark, folder))
+
+
+def member_spend_of(docs: DataFrame) -> DataFrame:
+    """``member_spend`` over any sale documents (built here or read from a stored collection)."""
+    docs = docs.where(F.col("VIP_NO").isNotNull())
     per_order = docs.groupBy("VIP_NO", "SUB_UNIT_NUM_ID", "TML_NUM_ID").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("f_amount").alias("amount"),
@@ -54,7 +59,12 @@ def member_spend(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per product and day: lines, quantity, amount and return lines."""
-    docs = _documents(spark, folder).where(F.col("order_pdate").isNotNull())
+    return item_daily_sales_of(_documents(spark, folder))
+
+
+def item_daily_sales_of(docs: DataFrame) -> DataFrame:
+    """``item_daily_sales`` over any sale documents."""
+    docs = docs.where(F.col("order_pdate").isNotNull())
     return docs.groupBy("ITEM_NUM_ID", F.to_date("order_pdate").alias("day")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("qty").alias("qty"),
@@ -65,7 +75,12 @@ def item_daily_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of week (Sunday 1) and hour: lines, distinct orders, quantity and amount."""
-    docs = _documents(spark, folder).where(F.col("f_week").isNotNull() & F.col("f_hour").isNotNull())
+    return hourly_sales_of(_documents(spark, folder))
+
+
+def hourly_sales_of(docs: DataFrame) -> DataFrame:
+    """``hourly_sales`` over any sale documents."""
+    docs = docs.where(F.col("f_week").isNotNull() & F.col("f_hour").isNotNull())
     per_order = docs.groupBy("f_week", "f_hour", "TML_NUM_ID").agg(
         F.count(F.lit(1)).alias("lines"), F.sum("qty").alias("qty"), F.sum("f_amount").alias("amount")
     )
@@ -79,7 +94,12 @@ def hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per store and calendar day: orders, lines, amount, discount and return lines."""
-    docs = _documents(spark, folder).where(F.col("order_pdate").isNotNull())
+    return daily_store_sales_of(_documents(spark, folder))
+
+
+def daily_store_sales_of(docs: DataFrame) -> DataFrame:
+    """``daily_store_sales`` over any sale documents."""
+    docs = docs.where(F.col("order_pdate").isNotNull())
     per_order = docs.groupBy(
         "SUB_UNIT_NUM_ID", F.to_date("order_pdate").alias("day"), "TML_NUM_ID"
     ).agg(
@@ -126,6 +146,22 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def payment_mix_of(docs: DataFrame) -> DataFrame:
+    """``payment_mix`` over any sale documents: entries of ``cashList``, each CASH_NUM_ID once.
+
+    Documents of one order sit in the same partition after they are built, so
+    most repeated entries are removed by the map-side part of the
+    de-duplication before anything is shuffled.
+    """
+    entries = docs.select(F.explode("cashList").alias("c")).select("c.*").dropDuplicates(["CASH_NUM_ID"])
+    return entries.groupBy("PAY_TYPE_ID").agg(
+        F.max("PAY_TYPE_NAME").alias("PAY_TYPE_NAME"),
+        F.count(F.lit(1)).alias("payments"),
+        F.countDistinct("RESERVED_NO").alias("orders"),
+        F.sum("pay_amount").alias("amount"),
+    )
+
+
 def header_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """One header per order id: the first to reach the database (earliest CREATE_DTME)."""
     hdr = read_table(spark, folder, "tml_hdr")
@@ -368,7 +404,11 @@ def order_balance(spark: SparkSession, folder: str) -> DataFrame:
     is under half a cent. NULL amounts are ignored; an order with no payment
     has ``paid`` NULL and is not balanced.
     """
-    docs = _documents(spark, folder)
+    return order_balance_of(_documents(spark, folder))
+
+
+def order_balance_of(docs: DataFrame) -> DataFrame:
+    """``order_balance`` over any sale documents."""
     per_order = docs.groupBy("TML_NUM_ID").agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("f_amount").alias("line_amount"),

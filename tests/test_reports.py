@@ -109,3 +109,14 @@ def test_documents_and_wide_table_differ_as_designed(spark):
     for r in wide.select("TML_NUM_ID").collect():
         counts[r.TML_NUM_ID] = counts.get(r.TML_NUM_ID, 0) + 1
     assert counts == {"1": 6}
+
+
+@pytest.mark.parametrize(
+    "name", ["member_spend", "item_daily_sales", "hourly_sales", "daily_store_sales", "payment_mix", "order_balance"]
+)
+def test_reports_over_the_stored_collection(spark, sf001, name):
+    from ledgerline.plans import retail
+
+    stored = retail.sale_documents(spark, sf001)
+    df = getattr(reports, f"{name}_of")(stored)
+    assert_same_rows(df, reference_sql(name), sf001, places=4)
