@@ -86,15 +86,24 @@ def materialized(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` spread round-robin over the default parallelism when it has fewer partitions.
+# Stored input bytes per task when text parsing is spread out.
+PARSE_BYTES_PER_TASK = 256 * 1024
 
-    For CPU-heavy per-row work (parsing text) on inputs that arrive as a few
-    large files: without it a single task would parse everything. Inputs that
-    already have at least as many partitions as the cluster has cores are left
-    as they are, with no shuffle.
+
+def spread(df: DataFrame, bytes_per_task: int = PARSE_BYTES_PER_TASK) -> DataFrame:
+    """``df`` spread round-robin over more tasks when CPU-heavy per-row work would
+    otherwise run in too few.
+
+    For parsing text that arrives as a few large files: the task count follows
+    the input size estimated from the plan (``bytes_per_task`` of stored input
+    each), capped by the cluster's default parallelism. Inputs that already have
+    that many partitions are left as they are, with no shuffle.
     """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    spark = df.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    current = df.rdd.getNumPartitions()
+    if current >= cores:
         return df
-    return df.repartition(target)
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    wanted = min(cores, max(1, -(-size // bytes_per_task)))
+    return df.repartition(wanted) if wanted > current else df
