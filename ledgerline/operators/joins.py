@@ -10,16 +10,18 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 200_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows, else ``df``.
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
+    """``broadcast(df)`` when it holds at most ``max_rows`` rows (default
+    ``BROADCAST_MAX_ROWS``), else ``df``.
 
     The check reads at most ``max_rows + 1`` rows per partition, so it stays
     cheap even when the table turns out to be large; past the bound the caller
     gets a plain DataFrame and Spark plans a shuffle join (with adaptive skew
     handling) instead.
     """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    n = df.limit(bound + 1).count()
+    return F.broadcast(df) if n <= bound else df
 
 
 def overlay_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -75,3 +75,18 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     main(["reports.store_name_labels", sf001, out, "--format", "json"])
     rows = spark.read.json(out).collect()
     assert rows and all(r.label.startswith("Name: ") for r in rows)
+
+
+def test_documents_without_broadcasts_match_sql(spark, sf001, monkeypatch):
+    from ledgerline.operators import joins
+
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = retail.sale_documents_frame(spark, sf001)
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "BroadcastHashJoin" not in plan and "SortMergeJoin" in plan
+        assert_same_rows(df, reference_sql("sale_documents"), sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
