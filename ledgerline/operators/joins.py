@@ -24,6 +24,21 @@ def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     return F.broadcast(df) if n <= bound else df
 
 
+def broadcast_each_if_small(*dfs: DataFrame, max_rows: int | None = None) -> list[DataFrame]:
+    """``broadcast_if_small`` for several tables, checked together in one Spark job.
+
+    Each table contributes at most ``max_rows + 1`` rows to one small count, so
+    several dimension tables cost one job instead of one each.
+    """
+    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
+    tagged = None
+    for i, df in enumerate(dfs):
+        part = df.limit(bound + 1).select(F.lit(i).alias("_t"))
+        tagged = part if tagged is None else tagged.unionAll(part)
+    counts = {r["_t"]: r["n"] for r in tagged.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return [F.broadcast(df) if counts.get(i, 0) <= bound else df for i, df in enumerate(dfs)]
+
+
 def overlay_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Drops from ``left`` the non-key columns ``right`` also has, so the right side wins."""
     clash = [c for c in left.columns if c != key and c in set(right.columns)]

@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from ledgerline.functions.numbers import text_to_double
 from ledgerline.functions.times import calendar_fields, oracle_time_parts, oracle_time_text
 from ledgerline.operators.clean import keep_live_rows, keep_live_rows_numeric
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import broadcast_each_if_small, broadcast_if_small
 from ledgerline.operators.nest import empty_if_null, first_per_key, nest_rows
 from ledgerline.session import output_path, read_table
 from ledgerline.sources.documents import KeyedDocumentTable, read_documents, write_documents
@@ -96,15 +96,30 @@ def order_time_columns(df: DataFrame, col: str = "ORDER_DATE") -> DataFrame:
     return out.withColumn("bad_date", ~parts["valid"])
 
 
-def live_headers(t: RetailTables) -> DataFrame:
+def live_stores(t: RetailTables) -> DataFrame:
+    return keep_live_rows_numeric(t.stores).select("SUB_UNIT_NUM_ID", "SUB_UNIT_NAME", "SUB_UNIT_TYPE")
+
+
+def live_pay_types(t: RetailTables) -> DataFrame:
+    return keep_live_rows(t.pay_types).select("PAY_TYPE_ID", "PAY_TYPE_NAME", "IS_REAL")
+
+
+def live_products(t: RetailTables) -> DataFrame:
+    return keep_live_rows(t.products).select(
+        "ITEM_NUM_ID", "ITEMID", "ITEM_GRADE", "PTY_NUM_1", "PTY_NUM_2", "PTY_NUM_3",
+        "PURCHASE_TYPE_NUM_ID", "BRAND_ID",
+    )
+
+
+def live_headers(t: RetailTables, stores: DataFrame | None = None) -> DataFrame:
     """Each order's earliest live header among those whose store is live, with the store's fields.
 
     Headers whose creation time is unknown come last. The earliest header is
     chosen first (a semi join checks for a live store); the store join comes
-    after, so repeated store rows multiply matches as a join does.
+    after, so repeated store rows multiply matches as a join does. ``stores``
+    may be passed in already checked for broadcasting.
     """
-    stores = keep_live_rows_numeric(t.stores).select("SUB_UNIT_NUM_ID", "SUB_UNIT_NAME", "SUB_UNIT_TYPE")
-    stores = broadcast_if_small(stores)
+    stores = stores if stores is not None else broadcast_if_small(live_stores(t))
     headers = (
         keep_live_rows(t.headers)
         .where(F.col("SUB_UNIT_NUM_ID").isNotNull())
@@ -115,16 +130,17 @@ def live_headers(t: RetailTables) -> DataFrame:
     return first.drop("CREATE_DTME").join(stores, "SUB_UNIT_NUM_ID")
 
 
-def cash_lists(t: RetailTables) -> DataFrame:
+def cash_lists(t: RetailTables, types: DataFrame | None = None) -> DataFrame:
     """Per order id, its live payments of a live payment type, ordered by CASH_NUM_ID.
 
     Ids held as text (staged dumps) are ordered by their numeric value.
+    ``types`` may be passed in already checked for broadcasting.
     """
-    types = keep_live_rows(t.pay_types).select("PAY_TYPE_ID", "PAY_TYPE_NAME", "IS_REAL")
+    types = types if types is not None else broadcast_if_small(live_pay_types(t))
     pays = (
         keep_live_rows(t.payments)
         .where(F.col("RESERVED_NO").isNotNull())
-        .join(broadcast_if_small(types), "PAY_TYPE_ID")
+        .join(types, "PAY_TYPE_ID")
         .withColumn("PAY_AMOUNT_raw", F.col("PAY_AMOUNT"))
         .withColumn("pay_amount", text_to_double("PAY_AMOUNT"))
     )
@@ -149,24 +165,21 @@ def sale_lines(t: RetailTables) -> DataFrame:
 def build_sale_documents(t: RetailTables) -> DataFrame:
     """One document per live sale line that joins a live product and a live order.
 
-    Plan: products are joined first (broadcast when the size check allows,
-    shuffle join otherwise), then header and payments both on TML_NUM_ID, so
-    those two joins share one hash partitioning of the lines.
+    Plan: the three dimension tables are size-checked in one job; products are
+    joined first (broadcast when the check allows, shuffle join otherwise), then
+    header and payments both on TML_NUM_ID, so those two joins share one hash
+    partitioning of the lines.
     """
-    products = (
-        keep_live_rows(t.products)
-        .select("ITEM_NUM_ID", "ITEMID", "ITEM_GRADE", "PTY_NUM_1", "PTY_NUM_2", "PTY_NUM_3",
-                "PURCHASE_TYPE_NUM_ID", "BRAND_ID")
-    )
-    headers = order_time_columns(live_headers(t))
+    products, stores, types = broadcast_each_if_small(live_products(t), live_stores(t), live_pay_types(t))
+    headers = order_time_columns(live_headers(t, stores))
     headers = headers.withColumn(
         "_exception",
         F.when(F.col("bad_date"), F.concat(F.lit("unparseable order time: "), F.col("ORDER_DATE"))),
     ).drop("bad_date")
-    payments = cash_lists(t)
+    payments = cash_lists(t, types)
     docs = (
         sale_lines(t)
-        .join(broadcast_if_small(products), "ITEM_NUM_ID")
+        .join(products, "ITEM_NUM_ID")
         .join(headers, "TML_NUM_ID")
         .join(payments, "TML_NUM_ID", "left")
     )
