@@ -1,0 +1 @@
+"""Column expressions: Oracle-form times, numeric text, measurement and JSON text."""

@@ -1,0 +1 @@
+"""Reusable DataFrame operators: cleaning, joins, nesting, ranking and basket mining."""

@@ -1,0 +1 @@
+"""Readers and writers: dump scripts, file layouts, document collections, JDBC."""
