@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import text_to_double
 from ledgerline.operators.clean import clean_table, keep_live_rows, keep_valid_keys
-from ledgerline.operators.joins import broadcast_if_small
+from ledgerline.operators.joins import broadcast_each_if_small, broadcast_if_small
 from ledgerline.operators.nest import first_per_key, nest_rows
 from ledgerline.plans.retail import RetailTables, build_sale_documents, sale_documents_frame
 from ledgerline.session import output_path, read_table
@@ -230,14 +230,15 @@ def sales_wide_table(t: RetailTables) -> DataFrame:
     taken: set[str] = set()
     h1 = _prefixed(hdr, "hdr", taken)
     s = _prefixed(store, "store", taken)
-    h1 = h1.join(broadcast_if_small(s), h1["SUB_UNIT_NUM_ID"] == s["store_SUB_UNIT_NUM_ID"])
     ln = _prefixed(line, "dtl", taken)
     pr = _prefixed(product, "product", taken)
-    ln = ln.join(broadcast_if_small(pr), ln["ITEM_NUM_ID"] == pr["product_ITEM_NUM_ID"])
     h2 = _prefixed(hdr, "hdr2", taken)
     py = _prefixed(pay, "cash", taken)
     pt = _prefixed(pay_type, "paytype", taken)
-    py = py.join(broadcast_if_small(pt), py["PAY_TYPE_ID"] == pt["paytype_PAY_TYPE_ID"])
+    s, pr, pt = broadcast_each_if_small(s, pr, pt)
+    h1 = h1.join(s, h1["SUB_UNIT_NUM_ID"] == s["store_SUB_UNIT_NUM_ID"])
+    ln = ln.join(pr, ln["ITEM_NUM_ID"] == pr["product_ITEM_NUM_ID"])
+    py = py.join(pt, py["PAY_TYPE_ID"] == pt["paytype_PAY_TYPE_ID"])
     return (
         h1.join(ln, h1["TML_NUM_ID"] == ln["dtl_TML_NUM_ID"])
         .join(h2, h1["TML_NUM_ID"] == h2["hdr2_TML_NUM_ID"])
