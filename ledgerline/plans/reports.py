@@ -16,6 +16,7 @@ from ledgerline.functions.numbers import text_to_double
 from ledgerline.operators.clean import clean_table, keep_live_rows, keep_valid_keys
 from ledgerline.operators.joins import broadcast_each_if_small, broadcast_if_small
 from ledgerline.operators.nest import first_per_key, nest_rows
+from ledgerline.operators.sketches import heavy_hitters
 from ledgerline.plans.retail import RetailTables, build_sale_documents, sale_documents_frame
 from ledgerline.session import output_path, read_table
 
@@ -366,20 +367,22 @@ def sql_on_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 HEAVY_HITTER_SHARE = 0.01
+HEAVY_HITTER_ERROR = 0.001
 
 
-def approx_item_popularity(spark: SparkSession, folder: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
-    """Products on at least ``share`` of all sale lines, with their line counts.
+def approx_item_popularity(
+    spark: SparkSession, folder: str, share: float = HEAVY_HITTER_SHARE, error: float = HEAVY_HITTER_ERROR
+) -> DataFrame:
+    """Products on at least ``share`` of all sale lines, with estimated line counts.
 
-    Counting is one aggregation with map-side combining, so each task ships one
-    partial count per product it saw; the threshold is a scalar subquery over
-    those counts. The counts are exact, which is the zero-error case of the
-    allowed heavy-hitter error.
+    One pass with a Misra-Gries summary per task (``operators.sketches``):
+    every product at or above the share is returned, each estimate is at most
+    ``error`` of all lines above the true count, and only a bounded number of
+    counters per task is shuffled, however many products there are.
     """
-    lines = read_table(spark, folder, "tml_dtl").where(F.col("ITEM_NUM_ID").isNotNull())
-    counts = lines.groupBy("ITEM_NUM_ID").agg(F.count(F.lit(1)).alias("est_lines"))
-    total = counts.agg(F.sum("est_lines")).scalar()
-    return counts.where(F.col("est_lines") >= total * F.lit(share))
+    lines = read_table(spark, folder, "tml_dtl")
+    hits = heavy_hitters(lines, "ITEM_NUM_ID", share, error)
+    return hits.select(F.col("value").alias("ITEM_NUM_ID"), F.col("est").alias("est_lines"))
 
 
 # Relative standard deviation of the distinct-count sketch (HyperLogLog++).
