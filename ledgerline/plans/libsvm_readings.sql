@@ -1,5 +1,5 @@
 -- Labelled SPI feature vectors (1 for a pass in any case, else 0).
-SELECT CASE WHEN upper(RESULT) = 'PASS' THEN 1.0 ELSE 0.0 END AS label,
+SELECT CAST(CASE WHEN upper(RESULT) = 'PASS' THEN 1.0 ELSE 0.0 END AS DOUBLE) AS label,
        list_transform(string_split_regex(trim(READINGS), ' +'), lambda p: CAST(p AS DOUBLE)) AS features
 FROM inspection
 WHERE STATION = 'SPI'

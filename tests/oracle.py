@@ -17,17 +17,46 @@ TABLES = [
 ]
 
 
-def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+def _connect(folder: str):
     con = duckdb.connect()
     for t in TABLES:
         p = Path(folder) / f"{t}.parquet"
         if p.exists():
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
-    cur = con.execute(sql)
+    return con
+
+
+def duck_rows(sql: str, folder: str) -> tuple[list[str], list[tuple]]:
+    cur = _connect(folder).execute(sql)
     cols = [d[0] for d in cur.description]
     return cols, cur.fetchall()
 
 
+def duck_types(sql: str, folder: str) -> list[str]:
+    return [r[1] for r in _connect(folder).execute(f"DESCRIBE {sql}").fetchall()]
+
+
+_SIMPLE = {
+    "LongType": "BIGINT", "IntegerType": "INTEGER", "DoubleType": "DOUBLE", "StringType": "VARCHAR",
+    "BooleanType": "BOOLEAN", "DateType": "DATE", "TimestampNTZType": "TIMESTAMP", "BinaryType": "BLOB",
+}
+
+
+def duck_type_of(dtype) -> str:
+    """The DuckDB spelling of a Spark type, for comparing result schemas."""
+    name = type(dtype).__name__
+    if name in _SIMPLE:
+        return _SIMPLE[name]
+    if name == "ArrayType":
+        return duck_type_of(dtype.elementType) + "[]"
+    if name == "StructType":
+        inner = ", ".join(f"{f.name} {duck_type_of(f.dataType)}" for f in dtype.fields)
+        return f"STRUCT({inner})"
+    if name == "MapType":
+        return f"MAP({duck_type_of(dtype.keyType)}, {duck_type_of(dtype.valueType)})"
+    return name
+
+
 def norm(v, places: int = 6):
     if isinstance(v, Row):
         return tuple(norm(x, places) for x in v)
@@ -50,6 +79,8 @@ def assert_same_rows(df: DataFrame, sql: str, folder: str, places: int = 6) -> i
     """Spark rows and DuckDB rows agree as multisets, column names in order."""
     cols, expected = duck_rows(sql, folder)
     assert df.columns == cols, (df.columns, cols)
+    spark_types = [duck_type_of(f.dataType) for f in df.schema.fields]
+    assert spark_types == duck_types(sql, folder), list(zip(cols, spark_types, duck_types(sql, folder)))
     got = Counter(norm(r, places) for r in df.collect())
     want = Counter(norm(r, places) for r in expected)
     missing = want - got
