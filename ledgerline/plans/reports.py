@@ -272,20 +272,23 @@ def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of broken references between the POS tables, one row per kind of break."""
     t = RetailTables.load(spark, folder)
 
-    def unmatched(df: DataFrame, key: str, ref: DataFrame, ref_key: str, check: str) -> DataFrame:
-        keys = ref.select(F.col(ref_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    def unmatched(df: DataFrame, key: str, keys: DataFrame, check: str) -> DataFrame:
         broken = df.select(key).join(keys, F.col(key) == F.col("_k"), "left_anti")
         return broken.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(check).alias("check"), "rows")
 
+    def key_set(ref: DataFrame, ref_key: str) -> DataFrame:
+        return ref.select(F.col(ref_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+
+    items, types, stores = broadcast_each_if_small(
+        key_set(t.products, "ITEM_NUM_ID"), key_set(t.pay_types, "PAY_TYPE_ID"), key_set(t.stores, "SUB_UNIT_NUM_ID")
+    )
+    orders = key_set(t.headers, "TML_NUM_ID")
     parts = [
-        unmatched(t.lines, "TML_NUM_ID", t.headers, "TML_NUM_ID", "line_without_header"),
-        unmatched(t.lines, "ITEM_NUM_ID", broadcast_if_small(t.products.select("ITEM_NUM_ID")),
-                  "ITEM_NUM_ID", "line_unknown_item"),
-        unmatched(t.payments, "RESERVED_NO", t.headers, "TML_NUM_ID", "payment_without_order"),
-        unmatched(t.payments, "PAY_TYPE_ID", broadcast_if_small(t.pay_types.select("PAY_TYPE_ID")),
-                  "PAY_TYPE_ID", "payment_unknown_type"),
-        unmatched(t.headers, "SUB_UNIT_NUM_ID", broadcast_if_small(t.stores.select("SUB_UNIT_NUM_ID")),
-                  "SUB_UNIT_NUM_ID", "header_unknown_store"),
+        unmatched(t.lines, "TML_NUM_ID", orders, "line_without_header"),
+        unmatched(t.lines, "ITEM_NUM_ID", items, "line_unknown_item"),
+        unmatched(t.payments, "RESERVED_NO", orders, "payment_without_order"),
+        unmatched(t.payments, "PAY_TYPE_ID", types, "payment_unknown_type"),
+        unmatched(t.headers, "SUB_UNIT_NUM_ID", stores, "header_unknown_store"),
     ]
     out = parts[0]
     for p in parts[1:]:
