@@ -86,3 +86,55 @@ def test_skew_safe_rank_equals_row_number(spark, rows, slices):
     assert sorted(map(tuple, got.select("g", "o", "pos").collect())) == sorted(
         map(tuple, want.select("g", "o", "pos").collect())
     )
+
+
+ORACLE_PARTS = st.tuples(
+    st.integers(0, 35), st.integers(0, 14), st.integers(0, 99), st.integers(0, 14), st.integers(0, 61),
+    st.integers(0, 61), st.text(alphabet="0123456789", min_size=1, max_size=9), st.sampled_from(["上午", "下午"]),
+    st.booleans(),
+)
+
+
+def oracle_text(parts):
+    d, m, y, h, mi, s, frac, marker, space = parts
+    return f"{d:02d}-{m}月{' ' if space else ''}-{y:02d} {h:02d}.{mi:02d}.{s:02d}.{frac} {marker}"
+
+
+def python_time(parts):
+    import datetime as dt
+
+    d, m, y, h, mi, s, _, marker, _ = parts
+    if not (1 <= m <= 12 and 0 <= h <= 12 and 0 <= mi <= 59 and 0 <= s <= 59):
+        return None
+    try:
+        return dt.datetime(2000 + y, m, d, h % 12 + (12 if marker == "下午" else 0), mi, s)
+    except ValueError:
+        return None
+
+
+@SETTINGS
+@given(st.lists(ORACLE_PARTS, min_size=1, max_size=25))
+def test_oracle_time_parse_matches_python(spark, parts):
+    from ledgerline.plans.retail import order_time_columns
+
+    df = spark.createDataFrame([(i, oracle_text(p)) for i, p in enumerate(parts)], "i int, ORDER_DATE string")
+    got = {r.i: (r.order_pdate, r.bad_date) for r in order_time_columns(df).collect()}
+    for i, p in enumerate(parts):
+        want = python_time(p)
+        assert got[i] == (want, want is None), (oracle_text(p), got[i])
+
+
+@SETTINGS
+@given(st.lists(st.one_of(
+    st.none(), st.text(alphabet=" +-.0123456789x,e", max_size=8), st.floats(allow_nan=False, allow_infinity=False).map(str)
+), min_size=1, max_size=30))
+def test_numeric_text_matches_python(spark, values):
+    import re
+
+    from ledgerline.functions.numbers import DECIMAL_NUMERAL, text_to_double
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: r.d for r in df.select("i", text_to_double("v").alias("d")).collect()}
+    for i, v in enumerate(values):
+        want = float(v.strip()) if v is not None and re.search(DECIMAL_NUMERAL, v) else None
+        assert got[i] == want, (v, got[i], want)
