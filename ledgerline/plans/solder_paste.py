@@ -10,6 +10,8 @@ data ever reaches the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml.clustering import GaussianMixture, GaussianMixtureModel, KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -151,15 +153,24 @@ def spi_silhouette(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def spi_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = SWEEP_KS) -> DataFrame:
-    """k-means for each k in ``ks``: total cost and the k centres, to help choose k."""
+    """k-means for each k in ``ks``: total cost and the k centres, to help choose k.
+
+    The fits are independent, so they run as concurrent Spark jobs over the
+    same cached points; only each fit's k centres and one cost reach the driver.
+    """
     points = _points(spark, folder).persist()
-    rows = []
-    for k in ks:
+
+    def fit(k: int):
         model = fit_kmeans(points, k)
         centers = centers_frame(spark, model.clusterCenters())
         cost = cluster_summary(assign(model, points), centers).first()["cost"]
-        rows.append((k, float(cost), [[float(x) for x in c] for c in model.clusterCenters()]))
-    points.unpersist()
+        return k, float(cost), [[float(x) for x in c] for c in model.clusterCenters()]
+
+    try:
+        with ThreadPoolExecutor(max_workers=min(len(ks), 4)) as pool:
+            rows = list(pool.map(fit, ks))
+    finally:
+        points.unpersist()
     schema = T.StructType([
         T.StructField("k", T.IntegerType()),
         T.StructField("cost", T.DoubleType()),
