@@ -66,3 +66,16 @@ def test_document_collection_json_round_trip(spark, sf001, tmp_path):
     write_documents(docs, path, fmt="json")
     back = read_documents(spark, path, fmt="json", schema=docs.schema)
     assert sorted(map(str, back.collect())) == sorted(map(str, docs.collect()))
+
+
+def test_keyed_table_updates_and_never_duplicates(spark, tmp_path):
+    from ledgerline.sources.documents import KeyedDocumentTable
+
+    table = KeyedDocumentTable(spark, str(tmp_path / "docs"), "id")
+    first = spark.createDataFrame([(1, "a"), (2, "b"), (2, "b")], "id long, v string")
+    assert table.merge(first) == 1
+    second = spark.createDataFrame([(2, "B"), (3, "c")], "id long, v string")
+    assert table.merge(second) == 2
+    assert table.merge(second) == 2
+    assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "B"), (3, "c")]
+    assert sorted(map(tuple, table.read(1).collect())) == [(1, "a"), (2, "b")]
