@@ -14,13 +14,18 @@ per task cross the shuffle, however many distinct values there are.
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# The per-task summary code travels with the job, so Python workers need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("value", T.LongType()),
     T.StructField("cnt", T.LongType()),
