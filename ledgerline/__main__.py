@@ -1,7 +1,7 @@
 """Run one job from the command line and store its result.
 
-    spark-submit --py-files ledgerline.zip -m ledgerline retail.sale_documents /data/export /data/out/docs
     python -m ledgerline baskets.grouped_rules /data/export /data/out/rules --format json
+    spark-submit --py-files ledgerline.zip ledgerline/__main__.py retail.sale_documents /data/export /data/out/docs
 
 The job is named as ``<module>.<function>`` under ``ledgerline.plans``; it reads
 the export folder and its result is written to the output location.
