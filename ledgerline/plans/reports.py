@@ -99,25 +99,28 @@ def daily_store_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def daily_store_sales_of(docs: DataFrame) -> DataFrame:
-    """``daily_store_sales`` over any sale documents."""
+    """``daily_store_sales`` over any sale documents.
+
+    The store name is part of the grouping key (a store has one name), which
+    keeps every aggregation buffer fixed-width so Spark aggregates by hashing.
+    """
     docs = docs.where(F.col("order_pdate").isNotNull())
     per_order = docs.groupBy(
-        "SUB_UNIT_NUM_ID", F.to_date("order_pdate").alias("day"), "TML_NUM_ID"
+        "SUB_UNIT_NUM_ID", "SUB_UNIT_NAME", F.to_date("order_pdate").alias("day"), "TML_NUM_ID"
     ).agg(
-        F.max("SUB_UNIT_NAME").alias("SUB_UNIT_NAME"),
         F.count(F.lit(1)).alias("lines"),
         F.sum("f_amount").alias("amount"),
         F.sum("deduct_amount").alias("deduct"),
         F.count(F.when(F.col("SALES_TYPE_NUM_ID") == RETURN_SALES_TYPE, 1)).alias("returns"),
     )
-    return per_order.groupBy("SUB_UNIT_NUM_ID", "day").agg(
-        F.max("SUB_UNIT_NAME").alias("SUB_UNIT_NAME"),
+    out = per_order.groupBy("SUB_UNIT_NUM_ID", "SUB_UNIT_NAME", "day").agg(
         F.count(F.lit(1)).alias("orders"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("amount").alias("amount"),
         F.sum("deduct").alias("deduct"),
         F.sum("returns").cast("bigint").alias("returns"),
     )
+    return out.select("SUB_UNIT_NUM_ID", "day", "SUB_UNIT_NAME", "orders", "lines", "amount", "deduct", "returns")
 
 
 def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +128,8 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
 
     Documents repeat an order's payments on every line, so the payments are
     taken from the order ids that have documents (a semi join) instead of
-    exploding ``cashList`` line by line; each CASH_NUM_ID then counts once.
+    exploding ``cashList`` line by line. Rows sharing a CASH_NUM_ID are copies,
+    so a row-level ``distinct`` counts each payment once, with hash aggregation.
     """
     t = RetailTables.load(spark, folder)
     order_ids = build_sale_documents(t).select("TML_NUM_ID").distinct()
@@ -137,14 +141,19 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
         .join(order_ids, F.col("RESERVED_NO") == order_ids["TML_NUM_ID"], "left_semi")
         .select("CASH_NUM_ID", "RESERVED_NO", "PAY_TYPE_ID", "PAY_TYPE_NAME",
                 text_to_double("PAY_AMOUNT").alias("pay_amount"))
-        .dropDuplicates(["CASH_NUM_ID"])
+        .distinct()
     )
-    return pays.groupBy("PAY_TYPE_ID").agg(
-        F.max("PAY_TYPE_NAME").alias("PAY_TYPE_NAME"),
+    return _mix(pays)
+
+
+def _mix(pays: DataFrame) -> DataFrame:
+    """Per payment type (its name in the key: one name per type, so aggregation hashes)."""
+    out = pays.groupBy("PAY_TYPE_ID", "PAY_TYPE_NAME").agg(
         F.count(F.lit(1)).alias("payments"),
         F.countDistinct("RESERVED_NO").alias("orders"),
         F.sum("pay_amount").alias("amount"),
     )
+    return out.select("PAY_TYPE_ID", "PAY_TYPE_NAME", "payments", "orders", "amount")
 
 
 def payment_mix_of(docs: DataFrame) -> DataFrame:
@@ -154,13 +163,10 @@ def payment_mix_of(docs: DataFrame) -> DataFrame:
     most repeated entries are removed by the map-side part of the
     de-duplication before anything is shuffled.
     """
-    entries = docs.select(F.explode("cashList").alias("c")).select("c.*").dropDuplicates(["CASH_NUM_ID"])
-    return entries.groupBy("PAY_TYPE_ID").agg(
-        F.max("PAY_TYPE_NAME").alias("PAY_TYPE_NAME"),
-        F.count(F.lit(1)).alias("payments"),
-        F.countDistinct("RESERVED_NO").alias("orders"),
-        F.sum("pay_amount").alias("amount"),
-    )
+    entries = docs.select(F.explode("cashList").alias("c")).select(
+        "c.CASH_NUM_ID", "c.RESERVED_NO", "c.PAY_TYPE_ID", "c.PAY_TYPE_NAME", "c.pay_amount"
+    ).distinct()
+    return _mix(entries)
 
 
 def header_dedupe(spark: SparkSession, folder: str) -> DataFrame:
@@ -416,11 +422,11 @@ def order_balance(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_balance_of(docs: DataFrame) -> DataFrame:
     """``order_balance`` over any sale documents."""
-    per_order = docs.groupBy("TML_NUM_ID").agg(
+    # Every document of an order carries the same cashList, so it joins the grouping key.
+    per_order = docs.groupBy("TML_NUM_ID", F.col("cashList").alias("_cash")).agg(
         F.count(F.lit(1)).alias("lines"),
         F.sum("f_amount").alias("line_amount"),
         F.sum("deduct_amount").alias("deduct"),
-        F.any_value("cashList").alias("_cash"),
     )
     paid = F.aggregate(
         F.filter("_cash", lambda c: c["pay_amount"].isNotNull()),
