@@ -213,7 +213,8 @@ def rework_units(spark: SparkSession, folder: str) -> DataFrame:
 def defect_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """Per work order, AOI defect codes by frequency with share and rank."""
     aoi = _inspections(spark, folder).where((F.col("STATION") == AOI) & F.col("workOrder").isNotNull())
-    once = aoi.select("INSP_ID", "workOrder", "DEFECT_CODES").dropDuplicates(["INSP_ID"])
+    # Rows sharing an INSP_ID are copies, so a row-level distinct keeps each record once.
+    once = aoi.select("INSP_ID", "workOrder", "DEFECT_CODES").distinct()
     codes = once.select("workOrder", F.explode("DEFECT_CODES").alias("code"))
     counted = codes.groupBy("workOrder", "code").agg(F.count(F.lit(1)).alias("occurrences"))
     per_wo = Window.partitionBy("workOrder")
