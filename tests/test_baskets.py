@@ -38,3 +38,16 @@ def test_grouped_mining_matches_global_fpgrowth(spark):
     want = {tuple(r.items): r.freq for r in mining.itemsets_of(mining.fit_fpgrowth(b, 3 / 40, 0.5)).collect()}
     got = {tuple(r.items): r.freq for r in mined.collect()}
     assert got == want
+
+
+def test_basket_analysis_writes_itemsets_and_report(spark, sf001):
+    from ledgerline.session import output_path
+
+    grouped = baskets.basket_analysis(spark, sf001)
+    n_groups = grouped.count()
+    itemsets = spark.read.parquet(output_path(spark, "mining", "frequent_itemsets"))
+    report = [r.value for r in spark.read.text(output_path(spark, "mining", "report")).collect()]
+    rule_lines = [line for line in report if " ==> " in line]
+    assert len(rule_lines) == n_groups
+    assert len(report) - len(rule_lines) == itemsets.count()
+    assert all(line.startswith("[") and "], " in line for line in report if " ==> " not in line)
