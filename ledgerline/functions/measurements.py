@@ -27,7 +27,7 @@ def measurement_array(text: Column) -> Column:
 
     One trailing comma is removed and the rest is read inside brackets.
     """
-    parsed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, ",$", ""), F.lit("]")))
+    parsed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, r",\z", ""), F.lit("]")))
     arr = F.try_variant_get(parsed, "$", "array<variant>")
     all_objects = F.forall(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT<"))
     return F.when(all_objects, arr)

@@ -115,3 +115,16 @@ def test_expand_json_column_infers_nested_structs(spark):
     assert out[2].address.state is None and out[2].n is None
     assert out[3].name is None and float(out[3].n) == 4.5
     assert out[4].name is None and out[4].address is None
+
+
+def test_only_a_final_comma_is_removed(spark, tmp_path):
+    # Made-up texts: a comma at the very end, and a comma followed by a line break.
+    texts = [(1, '{"item":"A","value":1,"lo":0,"hi":2,"unit":"V"},'),
+             (2, '{"item":"A","value":1,"lo":0,"hi":2,"unit":"V"},\n')]
+    df = spark.createDataFrame(
+        [(i, "S", None, "T", "PASS", t) for i, t in texts],
+        "TEST_ID long, sn string, TEST_TIME timestamp_ntz, TESTER string, RESULT string, RESULT_JSON string",
+    )
+    df.write.parquet(str(tmp_path / "func_test.parquet"))
+    got = sorted(r.TEST_ID for r in jobs.test_measurements(spark, str(tmp_path)).collect())
+    assert got == [1]
