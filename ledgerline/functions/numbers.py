@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A signed decimal numeral, optionally surrounded by spaces: "12", "-1", " 2", "0.125".
-DECIMAL_NUMERAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *$"
+DECIMAL_NUMERAL = r"^ *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+) *\z"
 
 
 def text_to_double(col: Column | str) -> Column:
@@ -22,7 +22,7 @@ def text_to_double(col: Column | str) -> Column:
 def is_integer_zero(col: Column | str) -> Column:
     """True when the text is an integer numeral equal to zero (``0``, ``00``)."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.rlike(r"^[+-]?[0-9]+$") & (c.try_cast("decimal(38,0)") == 0)
+    return c.rlike(r"^[+-]?[0-9]+\z") & (c.try_cast("decimal(38,0)") == 0)
 
 
 def numeric_equals(col: Column | str, value: int) -> Column:

@@ -23,7 +23,7 @@ from ledgerline.session import fresh_path, read_table
 SPI = "SPI"
 # Three decimal numbers separated by runs of spaces, with optional surrounding spaces.
 _NUM = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-THREE_NUMBERS = rf"^ *{_NUM} +{_NUM} +{_NUM} *$"
+THREE_NUMBERS = rf"^ *{_NUM} +{_NUM} +{_NUM} *\z"
 KMEANS_K = 2
 KMEANS_MAX_ITER = 20
 SWEEP_KS = (2, 3, 4, 5, 6)

@@ -126,7 +126,7 @@ def test_oracle_time_parse_matches_python(spark, parts):
 
 @SETTINGS
 @given(st.lists(st.one_of(
-    st.none(), st.text(alphabet=" +-.0123456789x,e", max_size=8), st.floats(allow_nan=False, allow_infinity=False).map(str)
+    st.none(), st.text(alphabet=" +-.0123456789x,e\n", max_size=8), st.floats(allow_nan=False, allow_infinity=False).map(str)
 ), min_size=1, max_size=30))
 def test_numeric_text_matches_python(spark, values):
     import re
@@ -136,5 +136,6 @@ def test_numeric_text_matches_python(spark, values):
     df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
     got = {r.i: r.d for r in df.select("i", text_to_double("v").alias("d")).collect()}
     for i, v in enumerate(values):
-        want = float(v.strip()) if v is not None and re.search(DECIMAL_NUMERAL, v) else None
+        pattern = DECIMAL_NUMERAL.replace("\\z", "\\Z")
+        want = float(v.strip()) if v is not None and re.search(pattern, v) else None
         assert got[i] == want, (v, got[i], want)

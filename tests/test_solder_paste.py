@@ -18,7 +18,7 @@ def python_points(spark, folder):
     import re
 
     num = r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)"
-    pat = re.compile(rf"^ *{num} +{num} +{num} *$")
+    pat = re.compile(rf"^ *{num} +{num} +{num} *\Z")
     out = []
     for r in spark.read.parquet(f"{folder}/inspection.parquet").collect():
         if r.STATION == "SPI" and r.READINGS is not None and pat.match(r.READINGS):
