@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import micros_between
 from ledgerline.operators.joins import broadcast_if_small
-from ledgerline.operators.nest import nest_rows
+from ledgerline.operators.nest import first_per_key, nest_rows
 from ledgerline.operators.ranking import rank_within_groups
 from ledgerline.session import read_table
 
@@ -251,3 +251,22 @@ def unit_cycle_time(spark: SparkSession, folder: str) -> DataFrame:
     out = docs.select("m_sn", "sn", "wo", first_seen.alias("first_inspection"), last_test.alias("last_test"))
     hours = micros_between("first_inspection", "last_test") / F.lit(3_600_000_000.0)
     return out.withColumn("hours", hours)
+
+
+def inspection_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """First-inspection pass rate per machine, station and day.
+
+    Each board counts once per station, through its first record there (by
+    time, then id), so re-inspections do not inflate the yield. The pick is a
+    partial top-1 per board before the shuffle; NULL serials are left out.
+    """
+    insp = _inspections(spark, folder).where(F.col("sn").isNotNull())
+    first = first_per_key(
+        insp.select("sn", "STATION", "MACHINE", "INSPECT_TIME", "INSP_ID", "RESULT"),
+        ["sn", "STATION"], ["INSPECT_TIME", "INSP_ID"],
+    )
+    passed = F.upper(F.col("RESULT")) == PASS
+    out = first.groupBy("MACHINE", "STATION", F.to_date("INSPECT_TIME").alias("day")).agg(
+        F.count(F.lit(1)).alias("boards"), F.count(F.when(passed, 1)).alias("first_pass")
+    )
+    return out.withColumn("pass_rate", F.col("first_pass") / F.col("boards"))

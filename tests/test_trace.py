@@ -123,3 +123,10 @@ def test_yield_and_rework_match_python(spark, sf001):
     got_rework = {r.m_sn: (r.fixes, r.tests, r.last_result, r.tested_after_fix, r.stub)
                   for r in trace.rework_units(spark, sf001).collect()}
     assert got_rework == want_rework
+
+
+def test_inspection_pass_rate_matches_sql(spark, sf001):
+    from ledgerline.plans import reference_sql
+    from tests.oracle import assert_same_rows
+
+    assert_same_rows(trace.inspection_pass_rate(spark, sf001), reference_sql("inspection_pass_rate"), sf001)
