@@ -439,3 +439,38 @@ def order_balance_of(docs: DataFrame) -> DataFrame:
         "TML_NUM_ID", "lines", "line_amount", "deduct", "paid", gap.alias("gap"),
         F.coalesce(F.abs(gap) < BALANCE_TOLERANCE, F.lit(False)).alias("balanced"),
     )
+
+
+REPEAT_WINDOW_DAYS = 30
+
+
+def member_repeat_rate(spark: SparkSession, folder: str, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """Per store of a member's first order: members, members who ordered again within ``days``, rate."""
+    return member_repeat_rate_of(_documents(spark, folder), days)
+
+
+def member_repeat_rate_of(docs: DataFrame, days: int = REPEAT_WINDOW_DAYS) -> DataFrame:
+    """``member_repeat_rate`` over any sale documents.
+
+    Orders are reduced to (card, order, time, store) first. A member's first
+    order time and the next later order time come from two hash aggregations
+    joined on the card, never from a list of a member's orders, so a card
+    shared by a large share of orders stays spread over tasks. The first
+    order's store is the smallest store id among orders at that first time.
+    """
+    orders = (
+        docs.where(F.col("VIP_NO").isNotNull() & F.col("order_pdate").isNotNull())
+        .groupBy("VIP_NO", "TML_NUM_ID")
+        .agg(F.min("order_pdate").alias("t"), F.min("SUB_UNIT_NUM_ID").alias("store"))
+    )
+    first = orders.groupBy("VIP_NO").agg(F.min("t").alias("first_t"))
+    with_first = orders.join(first, "VIP_NO")
+    per_member = with_first.groupBy("VIP_NO", "first_t").agg(
+        F.min(F.when(F.col("t") == F.col("first_t"), F.col("store"))).alias("store"),
+        F.min(F.when(F.col("t") > F.col("first_t"), F.col("t"))).alias("next_t"),
+    )
+    within = F.col("next_t").isNotNull() & (F.col("next_t") <= F.col("first_t") + F.expr(f"INTERVAL {int(days)} DAYS"))
+    out = per_member.groupBy(F.col("store").alias("SUB_UNIT_NUM_ID")).agg(
+        F.count(F.lit(1)).alias("members"), F.count(F.when(within, 1)).alias("returned")
+    )
+    return out.withColumn("repeat_rate", F.col("returned") / F.col("members"))

@@ -120,3 +120,7 @@ def test_reports_over_the_stored_collection(spark, sf001, name):
     stored = retail.sale_documents(spark, sf001)
     df = getattr(reports, f"{name}_of")(stored)
     assert_same_rows(df, reference_sql(name), sf001, places=4)
+
+
+def test_member_repeat_rate_matches_sql(spark, sf001):
+    assert_same_rows(reports.member_repeat_rate(spark, sf001), reference_sql("member_repeat_rate"), sf001)
