@@ -79,3 +79,16 @@ def test_keyed_table_updates_and_never_duplicates(spark, tmp_path):
     assert table.merge(second) == 2
     assert sorted(map(tuple, table.read().collect())) == [(1, "a"), (2, "B"), (3, "c")]
     assert sorted(map(tuple, table.read(1).collect())) == [(1, "a"), (2, "b")]
+
+
+def test_csv_keeps_separators_quotes_and_spaces(spark, tmp_path):
+    from ledgerline.sources.files import read_csv, write_csv
+
+    # Made-up store names holding the separator, quotes, surrounding spaces and Chinese text.
+    rows = [(1, "东湖;广场店"), (2, ' "Main" St '), (3, "  spaced  "), (4, "plain")]
+    df = spark.createDataFrame(rows, "SUB_UNIT_NUM_ID int, SUB_UNIT_NAME string")
+    path = str(tmp_path / "stores")
+    write_csv(df, path)
+    back = read_csv(spark, path)
+    assert back.schema["SUB_UNIT_NUM_ID"].dataType.simpleString() == "int"
+    assert sorted(map(tuple, back.collect())) == sorted(rows)
