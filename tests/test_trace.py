@@ -66,7 +66,7 @@ def python_unit_trace(spark, folder):
         spi_p = [r.panelId for r in spi if r.panelId is not None]
         pid = aoi_p[-1] if aoi_p else (spi_p[0] if spi_p else None)
         wo = aoi[0].workOrder if aoi else (spi[0].workOrder if spi else None)
-        docs[sn] = {"sn": sn, "m_pid": pid, "wo": wo, "aoi": aoi}
+        docs[sn] = {"sn": sn, "m_pid": pid, "wo": wo, "aoi": aoi, "spi": spi}
     marks = {}
     for r in spark.read.parquet(f"{folder}/process_rec.parquet").collect():
         if r.panelid is not None:
@@ -90,7 +90,7 @@ def python_unit_trace(spark, folder):
     for r in spark.read.parquet(f"{folder}/fix_rec.parquet").collect():
         fixes.setdefault(r.SN, []).append(r)
     for key in set(tests) | set(fixes):
-        final.setdefault(key, {"sn": None, "m_pid": None, "wo": None, "aoi": None, "m_sn": key})
+        final.setdefault(key, {"sn": None, "m_pid": None, "wo": None, "aoi": None, "spi": None, "m_sn": key})
     for m, d in final.items():
         d["ft"] = sorted(tests.get(m, []), key=lambda r: (r.TEST_TIME, r.TEST_ID))
         if d["aoi"] is None and m not in tests:
@@ -130,3 +130,15 @@ def test_inspection_pass_rate_matches_sql(spark, sf001):
     from tests.oracle import assert_same_rows
 
     assert_same_rows(trace.inspection_pass_rate(spark, sf001), reference_sql("inspection_pass_rate"), sf001)
+
+
+def test_cycle_time_matches_python(spark, sf001):
+    docs = python_unit_trace(spark, sf001)
+    want = {}
+    for m, d in docs.items():
+        if d["aoi"] is not None and d["ft"]:
+            first = min(r.INSPECT_TIME for r in d["aoi"] + d["spi"])
+            last = max(t.TEST_TIME for t in d["ft"])
+            want[m] = (first, last)
+    got = {r.m_sn: (r.first_inspection, r.last_test) for r in trace.unit_cycle_time(spark, sf001).collect()}
+    assert got == want
