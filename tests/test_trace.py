@@ -142,3 +142,20 @@ def test_cycle_time_matches_python(spark, sf001):
             want[m] = (first, last)
     got = {r.m_sn: (r.first_inspection, r.last_test) for r in trace.unit_cycle_time(spark, sf001).collect()}
     assert got == want
+
+
+def test_work_order_lists_distinguish_null_and_empty(spark, sf001):
+    from collections import Counter
+
+    codes = Counter(r.WO_CODE for r in spark.read.parquet(f"{sf001}/work_order.parquet").collect())
+    rows = trace.unit_trace(spark, sf001).where(F.col("obj_aoi").isNotNull()).select("wo", "wo_obj").collect()
+    kinds = Counter()
+    for r in rows:
+        if r.wo is None:
+            assert r.wo_obj is None
+            kinds["null"] += 1
+        else:
+            assert len(r.wo_obj) == codes.get(r.wo, 0)
+            assert all(w.WO_CODE == r.wo for w in r.wo_obj)
+            kinds["empty" if not r.wo_obj else "found"] += 1
+    assert kinds["null"] and kinds["found"]
