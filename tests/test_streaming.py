@@ -72,3 +72,27 @@ def test_hourly_counts_ignore_batching_late_rows_and_copies(spark, tmp_path):
         ("AOI", base + dt.timedelta(hours=2)): (1, 0),
         ("SPI", base + dt.timedelta(hours=5)): (1, 1),
     }
+
+
+def test_hourly_counts_do_not_depend_on_batch_size(spark, tmp_path):
+    base = dt.datetime(2018, 9, 1, 8, 0, 0)
+    # Made-up records spread over four hourly upload chunks; every record appears twice (copies).
+    recs = [(i % 37, "AOI" if i % 2 else "SPI", base + dt.timedelta(minutes=7 * (i % 37)),
+             base + dt.timedelta(minutes=7 * (i % 37) + 3), "FAIL" if i % 5 == 0 else "PASS") for i in range(74)]
+    schema = "INSP_ID long, STATION string, INSPECT_TIME timestamp_ntz, UPLOAD_TIME timestamp_ntz, RESULT string"
+    df = spark.createDataFrame(recs, schema)
+    source = str(tmp_path / "src")
+    for i in range(4):
+        lo, hi = base + dt.timedelta(hours=i), base + dt.timedelta(hours=i + 1)
+        part = f"{source}/chunk={i}"
+        df.where((df.UPLOAD_TIME >= lo) & (df.UPLOAD_TIME < hi)).coalesce(1).write.parquet(part)
+        for f in os.listdir(part):
+            os.utime(os.path.join(part, f), (1_600_000_000 + i, 1_600_000_000 + i))
+    results = []
+    for per_batch in (1, 3):
+        out, ckpt = str(tmp_path / f"out{per_batch}"), str(tmp_path / f"ckpt{per_batch}")
+        inspection_stream.start_hourly_stream(
+            spark, source, df.schema, out, ckpt, available_now=True, files_per_batch=per_batch
+        ).awaitTermination()
+        results.append(sorted(map(tuple, inspection_stream.read_hourly_counts(spark, out).collect())))
+    assert results[0] == results[1] and results[0]
