@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.session import fresh_path, materialized
+
 # The per-task summary code travels with the job, so Python workers need not import this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -79,6 +81,9 @@ def heavy_hitters(df: DataFrame, col: str, share: float, max_error_share: float)
     merged = summaries.groupBy("value").agg(
         F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"), F.sum("subtracted").alias("subtracted")
     )
+    # At most k counters per task: stored once, then read for the totals and for the result,
+    # so the summaries are computed a single time.
+    merged = materialized(merged, fresh_path(df.sparkSession, "sketches", "heavy_hitters"))
     totals = merged.where(F.col("value").isNull())
     total_rows = totals.select("rows").scalar()
     slack = totals.select("subtracted").scalar()
