@@ -30,7 +30,7 @@ END_ID = 1
 DOCUMENT_CUT = 8
 SENTENCE_CUT = 24
 # Of sentence ends closer together than this, one is considered.
-SPACING = 32
+SPACING = 16
 # Tokens planned at once; what the last sequence holds is carried over to the next plan.
 PLAN = 1 << 20
 
