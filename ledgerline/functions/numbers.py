@@ -27,5 +27,4 @@ def is_integer_zero(col: Column | str) -> Column:
 
 def numeric_equals(col: Column | str, value: int) -> Column:
     """True when the text, read as a number, equals ``value`` (``1``, `` 1``, ``1.0``)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.coalesce(F.trim(c).try_cast("double") == F.lit(float(value)), F.lit(False))
+    return F.coalesce(text_to_double(col) == F.lit(float(value)), F.lit(False))

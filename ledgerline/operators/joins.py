@@ -1,42 +1,8 @@
-"""Join helpers: size-checked broadcast and merge joins."""
+"""Joins of tables that share column names."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-# Largest dimension table (rows) that is ever broadcast. Above it the join is
-# planned as a shuffle join, so memory on every executor stays bounded.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """``broadcast(df)`` when it holds at most ``max_rows`` rows (default
-    ``BROADCAST_MAX_ROWS``), else ``df``.
-
-    The check reads at most ``max_rows + 1`` rows per partition, so it stays
-    cheap even when the table turns out to be large; past the bound the caller
-    gets a plain DataFrame and Spark plans a shuffle join (with adaptive skew
-    handling) instead.
-    """
-    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    n = df.limit(bound + 1).count()
-    return F.broadcast(df) if n <= bound else df
-
-
-def broadcast_each_if_small(*dfs: DataFrame, max_rows: int | None = None) -> list[DataFrame]:
-    """``broadcast_if_small`` for several tables, checked together in one Spark job.
-
-    Each table contributes at most ``max_rows + 1`` rows to one small count, so
-    several dimension tables cost one job instead of one each.
-    """
-    bound = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    tagged = None
-    for i, df in enumerate(dfs):
-        part = df.limit(bound + 1).select(F.lit(i).alias("_t"))
-        tagged = part if tagged is None else tagged.unionAll(part)
-    counts = {r["_t"]: r["n"] for r in tagged.groupBy("_t").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return [F.broadcast(df) if counts.get(i, 0) <= bound else df for i, df in enumerate(dfs)]
 
 
 def overlay_columns(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -17,7 +17,6 @@ from pyspark.ml.fpm import FPGrowth, FPGrowthModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.session import shared_root
 
 
@@ -81,7 +80,7 @@ def key_by_rarest_item(antecedents: DataFrame, item_freq: DataFrame) -> DataFram
     per frequent item, so it is bounded by the number of distinct items and
     goes through the size-checked broadcast.
     """
-    freq = broadcast_if_small(item_freq.select(F.col("item").alias("_item"), F.col("freq").alias("_freq")))
+    freq = item_freq.select(F.col("item").alias("_item"), F.col("freq").alias("_freq"))
     per_item = antecedents.select("antecedent", F.explode("antecedent").alias("_item")).join(freq, "_item")
     keys = per_item.groupBy("antecedent").agg(F.min(F.struct("_freq", "_item"))["_item"].alias("_key"))
     return antecedents.join(keys, "antecedent")
@@ -112,7 +111,7 @@ def apply_rules(baskets: DataFrame, rules: DataFrame, key: str, item_freq: DataF
         contained = contained & F.coalesce(F.array_contains("items", F.get("antecedent", i)), F.lit(True))
     exploded = baskets.select(key, "items", F.explode("items").alias("_key"))
     hits = (
-        exploded.join(broadcast_if_small(keyed), "_key")
+        exploded.join(keyed, "_key")
         .where(contained)
         .groupBy(key)
         .agg(F.array_distinct(F.flatten(F.collect_list("_then"))).alias("_then"))
@@ -151,12 +150,11 @@ def mine_by_group(
     sizes = baskets.groupBy(*g).agg(F.count(F.lit(1)).alias("n_baskets"))
     thresholds = sizes.select(*g, "n_baskets", min_count.alias("min_count"))
     thresholds = _cut(thresholds)
-    small = broadcast_if_small(thresholds)
 
     items = baskets.select(*g, key, F.explode("items").alias("item"))
     single = (
         items.groupBy(*g, "item").agg(F.count(F.lit(1)).alias("freq"))
-        .join(small, g)
+        .join(thresholds, g)
         .where(F.col("freq") >= F.col("min_count"))
         .select(*g, F.array("item").alias("items"), "freq")
     )
@@ -167,14 +165,14 @@ def mine_by_group(
     occ = frequent_items.select(*g, key, F.array("item").alias("items"), F.col("item").alias("last"))
     size = 1
     while max_size is None or size < max_size:
-        ext = (
+        ext = _cut(
             occ.join(frequent_items.withColumnRenamed("item", "_next"), [*g, key])
             .where(F.col("_next") > F.col("last"))
             .select(*g, key, F.concat("items", F.array("_next")).alias("items"), F.col("_next").alias("last"))
         )
         counted = (
             ext.groupBy(*g, "items").agg(F.count(F.lit(1)).alias("freq"))
-            .join(small, g)
+            .join(thresholds, g)
             .where(F.col("freq") >= F.col("min_count"))
             .select(*g, "items", "freq")
         )
@@ -205,7 +203,7 @@ def rules_from_itemsets(
     rules = cand.join(base, [*g, "antecedent"]).withColumn("confidence", F.col("freq_xy") / F.col("freq_x"))
     rules = rules.where(F.col("confidence") >= min_confidence)
     if g:
-        rules = rules.join(broadcast_if_small(sizes), g)
+        rules = rules.join(sizes, g)
         n_baskets = F.col("n_baskets")
     else:
         n_baskets = F.lit(sizes.first()["n_baskets"])

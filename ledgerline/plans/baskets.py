@@ -48,20 +48,17 @@ def basket_sizes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _fit(
-    spark: SparkSession, folder: str, store_baskets: bool = False, store_model: bool = True
+    spark: SparkSession, folder: str, store_model: bool = True
 ) -> tuple[DataFrame, FPGrowthModel]:
     """Baskets and the FP-growth model fitted on them.
 
-    The fit caches its own input. With ``store_baskets`` the baskets are written
-    once to a folder of this run, so later scoring reads them instead of
-    rebuilding the documents. With ``store_model`` the model is saved and
-    reloaded: saving mines the itemsets once, and rule generation, reports and
-    scoring then read them from the stored model instead of mining again.
+    The baskets are written once to a folder of this run, so the fit and later scoring
+    read them instead of rebuilding the documents. With ``store_model`` the model is saved
+    and reloaded: saving mines the itemsets once, and rule generation, reports and scoring
+    then read them from the stored model instead of mining again.
     """
     run = fresh_path(spark, "mining", "run")
-    baskets = order_baskets_frame(spark, folder)
-    if store_baskets:
-        baskets = materialized(baskets, f"{run}/baskets", by="TML_NUM_ID")
+    baskets = materialized(order_baskets_frame(spark, folder), f"{run}/baskets", by="TML_NUM_ID")
     model = mining.fit_fpgrowth(baskets, MIN_SUPPORT, MIN_CONFIDENCE)
     if not store_model:
         return baskets, model
@@ -140,7 +137,7 @@ def basket_recommendations(spark: SparkSession, folder: str) -> DataFrame:
     stored model exactly as a later scoring job would use it; its rule table
     is stored once and matched against the stored baskets.
     """
-    baskets, model = _fit(spark, folder, store_baskets=True)
+    baskets, model = _fit(spark, folder)
     rules = materialized(mining.rules_of(model), fresh_path(spark, "mining", "rules"))
     items = mining.itemsets_of(model).where(F.size("items") == 1).select(F.col("items")[0].alias("item"), "freq")
     out = mining.apply_rules(baskets, rules, "TML_NUM_ID", item_freq=items)

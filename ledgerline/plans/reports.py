@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import text_to_double
 from ledgerline.operators.clean import clean_table, keep_live_rows, keep_valid_keys
-from ledgerline.operators.joins import broadcast_each_if_small, broadcast_if_small
 from ledgerline.operators.nest import first_per_key, nest_rows
 from ledgerline.operators.sketches import heavy_hitters
 from ledgerline.plans.retail import RetailTables, build_sale_documents, sale_documents_frame
@@ -137,7 +136,7 @@ def payment_mix(spark: SparkSession, folder: str) -> DataFrame:
     pays = (
         keep_live_rows(t.payments)
         .where(F.col("RESERVED_NO").isNotNull())
-        .join(broadcast_if_small(types), "PAY_TYPE_ID")
+        .join(types, "PAY_TYPE_ID")
         .join(order_ids, F.col("RESERVED_NO") == order_ids["TML_NUM_ID"], "left_semi")
         .select("CASH_NUM_ID", "RESERVED_NO", "PAY_TYPE_ID", "PAY_TYPE_NAME",
                 text_to_double("PAY_AMOUNT").alias("pay_amount"))
@@ -242,7 +241,6 @@ def sales_wide_table(t: RetailTables) -> DataFrame:
     h2 = _prefixed(hdr, "hdr2", taken)
     py = _prefixed(pay, "cash", taken)
     pt = _prefixed(pay_type, "paytype", taken)
-    s, pr, pt = broadcast_each_if_small(s, pr, pt)
     h1 = h1.join(s, h1["SUB_UNIT_NUM_ID"] == s["store_SUB_UNIT_NUM_ID"])
     ln = ln.join(pr, ln["ITEM_NUM_ID"] == pr["product_ITEM_NUM_ID"])
     py = py.join(pt, py["PAY_TYPE_ID"] == pt["paytype_PAY_TYPE_ID"])
@@ -285,9 +283,8 @@ def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
     def key_set(ref: DataFrame, ref_key: str) -> DataFrame:
         return ref.select(F.col(ref_key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
 
-    items, types, stores = broadcast_each_if_small(
-        key_set(t.products, "ITEM_NUM_ID"), key_set(t.pay_types, "PAY_TYPE_ID"), key_set(t.stores, "SUB_UNIT_NUM_ID")
-    )
+    items, types = key_set(t.products, "ITEM_NUM_ID"), key_set(t.pay_types, "PAY_TYPE_ID")
+    stores = key_set(t.stores, "SUB_UNIT_NUM_ID")
     orders = key_set(t.headers, "TML_NUM_ID")
     parts = [
         unmatched(t.lines, "TML_NUM_ID", orders, "line_without_header"),
@@ -350,7 +347,7 @@ def lines_qty_between(spark: SparkSession, folder: str, low: float = 10, high: f
         """
         SELECT TML_LINE_ID, ITEM_NUM_ID, qty
         FROM (SELECT TML_LINE_ID, ITEM_NUM_ID,
-                     CASE WHEN QTY RLIKE '^ *[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+) *$'
+                     CASE WHEN QTY RLIKE '^ *[+-]?([0-9]+(\\\\.[0-9]*)?|\\\\.[0-9]+) *\\\\z'
                           THEN try_cast(trim(QTY) AS DOUBLE) END AS qty
               FROM sale_lines)
         WHERE qty BETWEEN :low AND :high

@@ -16,7 +16,6 @@ from pyspark.sql import types as T
 from ledgerline.functions.numbers import text_to_double
 from ledgerline.functions.times import calendar_fields, oracle_time_parts, oracle_time_text
 from ledgerline.operators.clean import keep_live_rows, keep_live_rows_numeric
-from ledgerline.operators.joins import broadcast_each_if_small, broadcast_if_small
 from ledgerline.operators.nest import empty_if_null, first_per_key, nest_rows
 from ledgerline.session import output_path, read_table
 from ledgerline.sources.documents import KeyedDocumentTable, read_documents, write_documents
@@ -119,7 +118,7 @@ def live_headers(t: RetailTables, stores: DataFrame | None = None) -> DataFrame:
     after, so repeated store rows multiply matches as a join does. ``stores``
     may be passed in already checked for broadcasting.
     """
-    stores = stores if stores is not None else broadcast_if_small(live_stores(t))
+    stores = stores if stores is not None else live_stores(t)
     headers = (
         keep_live_rows(t.headers)
         .where(F.col("SUB_UNIT_NUM_ID").isNotNull())
@@ -136,7 +135,7 @@ def cash_lists(t: RetailTables, types: DataFrame | None = None) -> DataFrame:
     Ids held as text (staged dumps) are ordered by their numeric value.
     ``types`` may be passed in already checked for broadcasting.
     """
-    types = types if types is not None else broadcast_if_small(live_pay_types(t))
+    types = types if types is not None else live_pay_types(t)
     pays = (
         keep_live_rows(t.payments)
         .where(F.col("RESERVED_NO").isNotNull())
@@ -170,7 +169,7 @@ def build_sale_documents(t: RetailTables) -> DataFrame:
     header and payments both on TML_NUM_ID, so those two joins share one hash
     partitioning of the lines.
     """
-    products, stores, types = broadcast_each_if_small(live_products(t), live_stores(t), live_pay_types(t))
+    products, stores, types = live_products(t), live_stores(t), live_pay_types(t)
     headers = order_time_columns(live_headers(t, stores))
     headers = headers.withColumn(
         "_exception",

@@ -27,6 +27,8 @@ THREE_NUMBERS = rf"^ *{_NUM} +{_NUM} +{_NUM} *\z"
 KMEANS_K = 2
 KMEANS_MAX_ITER = 20
 SWEEP_KS = (2, 3, 4, 5, 6)
+# Seeds tried for each k of the sweep: at least, and at most while no fit has converged.
+SWEEP_SEEDS = (3, 10)
 MIXTURE_K = 2
 SEED = 7
 QUANTILES = (0.01, 0.5, 0.99)
@@ -157,11 +159,21 @@ def spi_k_sweep(spark: SparkSession, folder: str, ks: tuple[int, ...] = SWEEP_KS
 
     The fits are independent, so they run as concurrent Spark jobs over the
     same cached points; only each fit's k centres and one cost reach the driver.
+    A fit cut off by the iteration limit leaves centres that are not the means of
+    their points, so each k is fitted from several seeds and the cheapest fit that
+    converged is kept.
     """
     points = _points(spark, folder).persist()
 
     def fit(k: int):
-        model = fit_kmeans(points, k)
+        fits = []
+        for seed in range(SEED, SEED + SWEEP_SEEDS[1]):
+            model = fit_kmeans(points, k, seed=seed)
+            converged = model.summary.numIter < KMEANS_MAX_ITER
+            fits.append((not converged, model.summary.trainingCost, seed, model))
+            if len(fits) >= SWEEP_SEEDS[0] and not min(fits)[0]:
+                break
+        model = min(fits)[3]
         centers = centers_frame(spark, model.clusterCenters())
         cost = cluster_summary(assign(model, points), centers).first()["cost"]
         return k, float(cost), [[float(x) for x in c] for c in model.clusterCenters()]

@@ -18,9 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.times import micros_between
-from ledgerline.operators.joins import broadcast_if_small
 from ledgerline.operators.nest import first_per_key, nest_rows
-from ledgerline.operators.ranking import rank_within_groups
 from ledgerline.session import read_table
 
 AOI = "AOI"
@@ -87,7 +85,7 @@ def work_order_counts(work_orders: DataFrame) -> DataFrame:
 def unit_work_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Per inspected board: its work order and how many work-order rows carry that code."""
     units = unit_rows(_inspections(spark, folder)).select("sn", "wo")
-    counts = broadcast_if_small(work_order_counts(read_table(spark, folder, "work_order")))
+    counts = work_order_counts(read_table(spark, folder, "work_order"))
     joined = units.join(counts, units["wo"] == counts["WO_CODE"], "left")
     return joined.select(
         "sn", "wo", F.when(F.col("wo").isNotNull(), F.coalesce(F.col("wo_rows"), F.lit(0))).alias("wo_rows")
@@ -98,13 +96,14 @@ def serial_pairs(units: DataFrame, marks: DataFrame) -> DataFrame:
     """Per panel, tracking codes and marked serials, each sorted as text, paired by position.
 
     Pairs run up to the shorter list; repeated marked serials each take a
-    position; NULL panels never pair. Positions come from a skew-safe ranking,
-    so a panel id shared by a large share of rows is still spread over tasks.
+    position; NULL panels never pair. A panel holds a handful of boards, so each is
+    numbered in one task.
     """
+    position = F.row_number().over(Window.partitionBy("panel").orderBy("code"))
     old = units.where(F.col("m_pid").isNotNull()).select(F.col("m_pid").alias("panel"), F.col("sn").alias("code"))
-    old = rank_within_groups(old, "panel", "code").withColumnRenamed("code", "old_sn")
+    old = old.withColumn("pos", position).withColumnRenamed("code", "old_sn")
     new = marks.where(F.col("panelid").isNotNull()).select(F.col("panelid").alias("panel"), F.col("sn").alias("code"))
-    new = rank_within_groups(new, "panel", "code").withColumnRenamed("code", "new_sn")
+    new = new.withColumn("pos", position).withColumnRenamed("code", "new_sn")
     return old.join(new, ["panel", "pos"]).select("panel", "pos", "old_sn", "new_sn")
 
 
@@ -149,7 +148,7 @@ def unit_trace_frame(spark: SparkSession, folder: str) -> DataFrame:
 
     wo = read_table(spark, folder, "work_order").where(F.col("WO_CODE").isNotNull())
     wo_lists = nest_rows(wo, "WO_CODE", "wo_obj", wo.columns, sort_key=F.struct(*[F.col(c) for c in wo.columns]))
-    units = units.join(broadcast_if_small(wo_lists), units["wo"] == wo_lists["WO_CODE"], "left").drop("WO_CODE")
+    units = units.join(wo_lists, units["wo"] == wo_lists["WO_CODE"], "left").drop("WO_CODE")
     units = units.withColumn(
         "wo_obj", F.when(F.col("wo").isNotNull(), F.coalesce("wo_obj", F.array().cast(wo_lists.schema["wo_obj"].dataType)))
     )

@@ -85,10 +85,18 @@ def test_csv_keeps_separators_quotes_and_spaces(spark, tmp_path):
     from ledgerline.sources.files import read_csv, write_csv
 
     # Made-up store names holding the separator, quotes, surrounding spaces and Chinese text.
-    rows = [(1, "东湖;广场店"), (2, ' "Main" St '), (3, "  spaced  "), (4, "plain")]
+    rows = [(1, "东湖;广场店"), (2, ' "Main" St '), (3, "  spaced  "), (4, "plain"), (5, "two\nlines"), (6, "")]
     df = spark.createDataFrame(rows, "SUB_UNIT_NUM_ID int, SUB_UNIT_NAME string")
     path = str(tmp_path / "stores")
     write_csv(df, path)
-    back = read_csv(spark, path)
+    back = read_csv(spark, path, text=["SUB_UNIT_NAME"])
     assert back.schema["SUB_UNIT_NUM_ID"].dataType.simpleString() == "int"
     assert sorted(map(tuple, back.collect())) == sorted(rows)
+
+
+def test_csv_keeps_text_of_digits(spark, tmp_path):
+    from ledgerline.sources.files import read_csv, write_csv
+
+    path = str(tmp_path / "codes")
+    write_csv(spark.createDataFrame([(1, "001"), (2, "002")], "id int, name string"), path)
+    assert sorted(map(tuple, read_csv(spark, path, text=["name"]).collect())) == [(1, "001"), (2, "002")]

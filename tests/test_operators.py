@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from ledgerline.operators.joins import broadcast_each_if_small
+from ledgerline.operators.clean import drop_test_rows
 from ledgerline.operators.nest import first_per_key
 
 
@@ -12,11 +12,6 @@ def test_first_per_key_prefers_earliest_then_complete_rows(spark):
     assert got == [(1, 10, "b"), (2, 5, "z")]
 
 
-def test_broadcast_each_checks_every_table(spark):
-    small = spark.range(3)
-    big = spark.range(50)
-    a, b = broadcast_each_if_small(small, big, max_rows=10)
-    plan_a = a.join(spark.range(100), "id")._jdf.queryExecution().optimizedPlan().toString()
-    plan_b = b.join(spark.range(100), "id")._jdf.queryExecution().optimizedPlan().toString()
-    assert "broadcast" in plan_a.lower()
-    assert "broadcast" not in plan_b.lower()
+def test_flags_and_quantities_are_numbers_only_in_decimal_form(spark):
+    df = spark.createDataFrame([("1",), (" 1.0",), ("1d",), ("1F",), ("2",), (None,), ("1\n",)], "DATA_SIGN string")
+    assert [r[0] for r in drop_test_rows(df).collect()] == ["1d", "1F", "2", "1\n"]

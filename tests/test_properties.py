@@ -4,11 +4,9 @@ from __future__ import annotations
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ledgerline.operators.nest import nest_rows
-from ledgerline.operators.ranking import rank_within_groups
 from ledgerline.plans.trace import serial_pairs
 from ledgerline.sources import dumps
 
@@ -74,20 +72,6 @@ def test_serial_pairs_count_is_the_shorter_side(spark, units, marks):
         assert got.get(p, 0) == min(n, k)
 
 
-@SETTINGS
-@given(
-    st.lists(st.tuples(st.sampled_from(["a", "b", "hot", "hot", "hot"]), st.integers(0, 20)), min_size=1, max_size=80),
-    st.integers(1, 12),
-)
-def test_skew_safe_rank_equals_row_number(spark, rows, slices):
-    df = spark.createDataFrame(rows, "g string, o int")
-    got = rank_within_groups(df, "g", "o", slices=slices)
-    want = df.withColumn("pos", F.row_number().over(Window.partitionBy("g").orderBy("o")))
-    assert sorted(map(tuple, got.select("g", "o", "pos").collect())) == sorted(
-        map(tuple, want.select("g", "o", "pos").collect())
-    )
-
-
 ORACLE_PARTS = st.tuples(
     st.integers(0, 35), st.integers(0, 14), st.integers(0, 99), st.integers(0, 14), st.integers(0, 61),
     st.integers(0, 61), st.text(alphabet="0123456789", min_size=1, max_size=9), st.sampled_from(["上午", "下午"]),

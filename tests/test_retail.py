@@ -77,10 +77,7 @@ def test_command_line_runs_a_job(spark, sf001, tmp_path):
     assert rows and all(r.label.startswith("Name: ") for r in rows)
 
 
-def test_documents_without_broadcasts_match_sql(spark, sf001, monkeypatch):
-    from ledgerline.operators import joins
-
-    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 5)
+def test_documents_without_broadcasts_match_sql(spark, sf001):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
