@@ -79,9 +79,11 @@ def train(documents: DataFrame, path: str, text: str = "text", language: str = "
         .groupBy("language", "piece").agg(F.sum("n").alias("n")).toPandas()
     )
     languages = sorted(rows["language"].unique())
+    if not languages:
+        return LanguageModel([], {})
     ranks = _ranks(vocabulary.value)
     by_rank = {rank: piece for piece, rank in ranks.items()}
-    table = np.full((len(ranks) + 1, max(len(languages), 1)), SMOOTHING)
+    table = np.full((len(ranks) + 1, len(languages)), SMOOTHING)
     for i, name in enumerate(languages):
         mine = rows[rows["language"] == name]
         table[mine["piece"].to_numpy(), i] += mine["n"].to_numpy()
@@ -111,7 +113,7 @@ class Scorer:
         for size in range(1, PIECE_BYTES + 1):
             known = sorted((int.from_bytes(p, "big"), c) for p, c in model.pieces.items() if len(p) == size)
             chances = np.zeros((len(known) + 1, len(self.languages)))
-            chances[:-1] = np.array([c for _, c in known]).reshape(len(known), -1)
+            chances[:-1] = np.array([c for _, c in known]).reshape(len(known), len(self.languages))
             self.pieces.append((np.array([k for k, _ in known], dtype="uint64"), chances))
 
     def words(self, words: list[bytes]) -> np.ndarray:
