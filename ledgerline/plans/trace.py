@@ -269,3 +269,37 @@ def inspection_pass_rate(spark: SparkSession, folder: str) -> DataFrame:
         F.count(F.lit(1)).alias("boards"), F.count(F.when(passed, 1)).alias("first_pass")
     )
     return out.withColumn("pass_rate", F.col("first_pass") / F.col("boards"))
+
+
+def latest_results(tests: DataFrame) -> DataFrame:
+    """Per tested serial, the result of its latest functional test (by time, then id)."""
+    return tests.groupBy("sn").agg(F.max_by("RESULT", F.struct("TEST_TIME", "TEST_ID")).alias("last_result"))
+
+
+def suspect_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """Boards to hold back: another board of their panel failed its last functional test.
+
+    A panel's boards went through the oven together, so one failure casts doubt on the rest.
+    """
+    boards = read_table(spark, folder, "process_rec").where(F.col("panelid").isNotNull()).select("panelid", "sn").distinct()
+    tested = boards.join(latest_results(read_table(spark, folder, "func_test")), "sn", "left")
+    failed = F.coalesce((F.col("last_result") == "FAIL").cast("long"), F.lit(0))
+    others = F.sum(failed).over(Window.partitionBy("panelid")) - failed
+    return tested.select("panelid", "sn", others.alias("failed_others"), "last_result").where("failed_others > 0")
+
+
+def work_order_progress(spark: SparkSession, folder: str) -> DataFrame:
+    """Per work-order row, the planned quantity against boards inspected, tested and passed."""
+    units = unit_rows(_inspections(spark, folder)).select("sn", "m_pid", "wo")
+    pairs = serial_pairs(units.select("sn", "m_pid"), read_table(spark, folder, "process_rec"))
+    serials = remap(units.where(F.col("wo").isNotNull()), pairs).groupBy("wo", "m_sn").agg(F.count(F.lit(1)).alias("boards"))
+    latest = latest_results(read_table(spark, folder, "func_test")).withColumnRenamed("sn", "m_sn")
+    counts = serials.join(latest, "m_sn", "left").groupBy("wo").agg(
+        F.sum("boards").alias("inspected"), F.count("last_result").alias("tested"),
+        F.count(F.when(F.col("last_result") == "PASS", 1)).alias("passed"),
+    )
+    orders = read_table(spark, folder, "work_order").select("WO_CODE", "STATUS", "PLAN_QTY")
+    done = orders.join(counts, orders["WO_CODE"] == counts["wo"], "left").drop("wo").na.fill(
+        0, subset=["inspected", "tested", "passed"]
+    )
+    return done.withColumn("progress", F.when(F.col("PLAN_QTY") != 0, F.col("passed") / F.col("PLAN_QTY")))

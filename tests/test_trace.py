@@ -159,3 +159,19 @@ def test_work_order_lists_distinguish_null_and_empty(spark, sf001):
             assert all(w.WO_CODE == r.wo for w in r.wo_obj)
             kinds["empty" if not r.wo_obj else "found"] += 1
     assert kinds["null"] and kinds["found"]
+
+
+@pytest.mark.parametrize("name", ["suspect_panels", "work_order_progress"])
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_panel_and_order_reports_match_sql(spark, data_root, name, table_set):
+    folder = str(data_root / table_set)
+    assert_same_rows(getattr(trace, name)(spark, folder), reference_sql(name), folder, places=6)
+
+
+def test_serial_pairs_do_not_depend_on_shuffle_reuse(spark, sf001):
+    reused = sorted(map(tuple, trace.panel_serial_pairs(spark, sf001).collect()))
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        assert sorted(map(tuple, trace.panel_serial_pairs(spark, sf001).collect())) == reused
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
