@@ -1,61 +1,24 @@
 """Staging dump script files continuously as they land in a folder.
 
-Files are read whole with the binary-file source (one row per file, so each
-file is processed exactly once and in one batch), cut into lines without
-decoding (ISO-8859-1 maps every byte to one character and back), and staged
-by the same expressions as the batch job. Each micro-batch writes its accepted
-records and rejects into folders named by batch id, overwriting on replay, so
-a restart after a failure never loses or duplicates a line. Progress is kept
-in the checkpoint folder.
+Files are read line by line, in as many pieces as their size calls for, and staged by the
+same expressions as the batch job. A micro-batch holds whole files, so lines are numbered
+within it. Each micro-batch writes its accepted records and rejects into folders named by
+batch id, overwriting on replay, so a restart after a failure never loses or duplicates a
+line. Progress is kept in the checkpoint folder.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from ledgerline.sources import dumps
-
-BYTE_CHARSET = "ISO-8859-1"
-BINARY_FILE_SCHEMA = T.StructType([
-    T.StructField("path", T.StringType()),
-    T.StructField("modificationTime", T.TimestampType()),
-    T.StructField("length", T.LongType()),
-    T.StructField("content", T.BinaryType()),
-])
-
-
-def file_lines(files: DataFrame, root: str) -> DataFrame:
-    """Binary files (path, content) as raw lines: file_name, line_no (from 1), raw bytes.
-
-    ``file_name`` is the path relative to ``root`` (a qualified folder URI). A
-    final newline ends the last line rather than starting an empty one.
-    """
-    prefix = root.rstrip("/") + "/"
-    name = F.when(F.col("path").startswith(prefix), F.substring("path", len(prefix) + 1, 1 << 30)).otherwise(
-        F.regexp_extract("path", r"([^/]*)$", 1)
-    )
-    staged = files.select(name.alias("file_name"), F.decode(F.col("content"), BYTE_CHARSET).alias("_t"))
-    body = F.when(F.col("_t").endswith("\n"), F.expr("substring(_t, 1, length(_t) - 1)")).otherwise(F.col("_t"))
-    lines = staged.select("file_name", F.posexplode(F.split(body, "\n", -1)).alias("_pos", "_line"))
-    return lines.select(
-        "file_name", (F.col("_pos") + 1).cast("bigint").alias("line_no"),
-        F.encode(F.col("_line"), BYTE_CHARSET).alias("raw"),
-    )
-
-
-def qualified(spark: SparkSession, path: str) -> str:
-    """``path`` as the fully qualified URI the file sources report (``file:/...``, ``hdfs://...``)."""
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.makeQualified(jpath).toString()
+from ledgerline.sources import dump_files, dumps
 
 
 def _write_batch(out_dir: str, root: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        parsed = dumps.stage(file_lines(batch, root))
+        parsed = dumps.stage(dump_files.number_lines(batch, root))
         parsed.accepted.write.mode("overwrite").parquet(f"{out_dir}/staged/batch={batch_id}")
         parsed.rejects.write.mode("overwrite").parquet(f"{out_dir}/rejects/batch={batch_id}")
 
@@ -68,7 +31,6 @@ def start_dump_stream(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = False,
-    glob: str = "*",
 ) -> StreamingQuery:
     """Starts staging every file that appears in ``watch_dir``.
 
@@ -77,16 +39,8 @@ def start_dump_stream(
     resumes after the last committed batch.
     """
     dumps.enable_legacy_charsets(spark)
-    files = (
-        spark.readStream.format("binaryFile")
-        .schema(BINARY_FILE_SCHEMA)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", "true")
-        .load(watch_dir)
-    )
-    writer = files.select("path", "content").writeStream.foreachBatch(
-        _write_batch(out_dir, qualified(spark, watch_dir))
-    )
+    lines = dump_files.raw_lines(spark.readStream, watch_dir)
+    writer = lines.writeStream.foreachBatch(_write_batch(out_dir, watch_dir))
     writer = writer.option("checkpointLocation", checkpoint_dir)
     if available_now:
         writer = writer.trigger(availableNow=True)
