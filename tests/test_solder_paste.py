@@ -77,9 +77,11 @@ def test_silhouette_matches_brute_force(spark, sf001):
     assert got == pytest.approx(s.mean(), rel=1e-9)
 
 
-def test_k_sweep_laws(spark, sf001, points):
-    x = points[1]
-    rows = sp.spi_k_sweep(spark, sf001).collect()
+@pytest.mark.parametrize("table_set", ["odd", "sf0.001", "sf0.01"])
+def test_k_sweep_laws(spark, data_root, table_set):
+    folder = str(data_root / table_set)
+    x = np.array([r["features"] for r in sp.spi_feature_vectors(spark, folder).collect()])
+    rows = sp.spi_k_sweep(spark, folder).collect()
     assert [r.k for r in rows] == [2, 3, 4, 5, 6]
     for r in rows:
         centers = np.array(r.centers)
