@@ -20,18 +20,45 @@ ENTRIES = 32
 PLACE_BITS = 24
 
 
+def number_repeats(ordered: Column) -> Column:
+    """Gives every repeat of a k-mer a hash of its own, so that each occurrence is chosen independently.
+
+    ``ordered`` holds sorted hashes with places in their low bits, so equal k-mers stand
+    together in text order. How many stand before one is found by steps of halving length;
+    its hash is then mixed with that number. First occurrences keep theirs.
+    """
+    place = (1 << PLACE_BITS) - 1
+    steps = F.lit(np.array([1 << b for b in reversed(range(PLACE_BITS))], dtype="int32"))
+
+    def numbered(all_: Column, usable: Column, kmer: Column, i: Column) -> Column:
+        def same(back: Column) -> Column:
+            return F.shiftright(F.get(all_, i - back), PLACE_BITS) == F.shiftright(kmer, PLACE_BITS)
+
+        before = F.aggregate(
+            usable, F.lit(0), lambda n, step: F.when(same(n + step), n + step).otherwise(n)
+        )
+        mixed = F.xxhash64(F.shiftright(kmer, PLACE_BITS), before)
+        return F.when(
+            same(F.lit(1)), mixed.bitwiseAND(F.lit(~place)).bitwiseOR(kmer.bitwiseAND(F.lit(place)))
+        ).otherwise(kmer)
+
+    bound = F.struct(ordered.alias("all"), F.filter(steps, lambda s: s < F.size(ordered)).alias("steps"))
+    return F.get(F.transform(F.array(bound), lambda b: F.transform(
+        b["all"], lambda kmer, i: numbered(b["all"], b["steps"], kmer, i)
+    )), F.lit(0))
+
+
 def signature(text: Column, entries: int = ENTRIES) -> Column:
     """The ordered MinHash signature of a text, as ``entries`` integers.
 
-    A k-mer is a space-separated word with its successor. Each is hashed once, with its
-    place in the low bits, so that sorting numbers the occurrences of a repeated k-mer
-    by their order in the text. The hash orders are rotations of this one: order ``i``
-    starts at the ``i``-th of evenly spaced points and wraps around. Equal texts have equal
-    signatures; a null text counts as empty.
+    A k-mer is a space-separated word with its successor. Each is hashed with the number of
+    its earlier occurrences, and keeps its place in the low bits. The hash orders are rotations
+    of this one: order ``i`` starts at the ``i``-th of evenly spaced points and wraps around.
+    Equal texts have equal signatures; a null text counts as empty.
     """
     words = F.split(F.coalesce(text, F.lit("")), " ")
     place = (1 << PLACE_BITS) - 1
-    kmers = F.transform(
+    hashed = F.transform(
         F.array(words),
         lambda w: F.sort_array(F.transform(
             w,
@@ -39,6 +66,7 @@ def signature(text: Column, entries: int = ENTRIES) -> Column:
             .bitwiseOR(i.cast("long").bitwiseAND(F.lit(place))),
         )),
     )
+    kmers = F.transform(hashed, lambda k: F.sort_array(number_repeats(k)))
     points = np.array([(i << 64) // entries - (1 << 63) for i in range(entries)], dtype="int64")
 
     def entry(ordered: Column, merged: Column, i: Column) -> Column:

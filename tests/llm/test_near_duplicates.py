@@ -111,6 +111,18 @@ def test_signatures_of_odd_texts(spark):
     assert got[2] != got[1]
 
 
+def test_repeated_kmers_get_hashes_of_their_own(spark):
+    places = order_minhash.PLACE_BITS
+    hashes = [5] * 9 + [6] + [7] * 1000 + [-3]
+    kmers = sorted((h << places) | i for i, h in enumerate(hashes))
+    df = spark.createDataFrame([(kmers,), ([],)], "k array<long>")
+    got, empty = [r["n"] for r in df.select(order_minhash.number_repeats(F.col("k")).alias("n")).collect()]
+    low = (1 << places) - 1
+    assert empty == [] and [x & low for x in got] == [x & low for x in kmers]
+    assert len({x >> places for x in got}) == len(hashes)
+    assert {-3, 5, 6, 7} <= {x >> places for x in got}
+
+
 def test_next_row_is_the_next_by_key(spark):
     for keys in ([4], [9, 2, 5], [x * x * 977 % 10007 for x in range(500)]):
         df = spark.createDataFrame([(k, f"t{k}") for k in set(keys)], "k long, t string").repartition(5)
