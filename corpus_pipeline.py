@@ -43,12 +43,18 @@ def keep_known_language(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the document with the smallest id of each near-duplicate group.
+    """Keeps one document of each near-duplicate group, the one with the smallest id.
 
-    Rows repeating an id are one document and stay or go together; rows without an id stay.
+    Rows that repeat an id are documents of their own, so of exact copies one row stays and a
+    different text under a used id is not lost. Documents without an id give way to others.
+    The rows are numbered and stored first, which tells repeated rows apart.
     """
-    groups = simhash.near_duplicates(docs)
-    return docs.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    row = unused_name(docs, "row_number")
+    numbered = materialized(docs.withColumn(row, F.monotonically_increasing_id()), fresh_path(spark, "corpus"))
+    place = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.col(row).alias("row"))
+    groups = simhash.near_duplicates(numbered.select(place.alias("place"), "text"), key="place")
+    copies = groups.where("place.row <> component_id.row").select(F.col("place.row").alias(row))
+    return numbered.join(copies, row, "left_anti").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -186,6 +186,15 @@ def test_pipeline_stages_keep_clean_documents(spark, data_root):
             kept = stage(spark, kept, folder)
             assert kept.columns == docs.columns
         rows = sorted(kept.collect(), key=str)
-        assert {r["leaks"] for r in rows} == ({1, 4} if table is docs else set())
+        assert sorted(r["leaks"] for r in rows) == ([1, 4] if table is docs else [])
         assert not any("abcdef123456" in r["text"] for r in rows)
         corpus_pipeline.pack_sequences(spark, kept, folder).collect()
+
+
+def test_one_document_of_each_group_stays(spark, data_root):
+    """Copies go even under one id; another text under that id stays."""
+    texts = {"a": "one two three four five six", "b": "seven eight nine ten eleven twelve"}
+    rows = [(7, "a"), (7, "a"), (7, "b"), (3, "b"), (None, "a"), (9, "a")]
+    docs = spark.createDataFrame([(i, texts[t]) for i, t in rows], "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(data_root / "odd")).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in kept) == [(3, texts["b"]), (7, texts["a"])]
