@@ -1,93 +1,28 @@
-"""Heavy hitters in one pass: mergeable Misra-Gries summaries, one per task.
-
-Each task keeps at most ``k`` counters for the values it reads. When a batch
-pushes it past ``k`` distinct values, the (k+1)-th largest count is
-subtracted from every counter and counters at zero or below are dropped; the
-amount subtracted is remembered. A task's counter for a value then
-undercounts it by at most the task's total subtraction, which is at most
-rows / (k + 1). Summing counters over tasks and adding the sum of all
-subtractions gives, for every value, an estimate that is never below the
-true count and at most L / (k + 1) above it (L = all rows). Only k counters
-per task cross the shuffle, however many distinct values there are.
-"""
+"""Heavy hitters in one pass, from mergeable summaries of bounded size."""
 
 from __future__ import annotations
 
 import math
-import sys
-from collections.abc import Iterator
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from ledgerline.session import fresh_path, materialized
-
-# The per-task summary code travels with the job, so Python workers need not import this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("value", T.LongType()),
-    T.StructField("cnt", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("subtracted", T.LongType()),
-])
-
-
-def _reduce(counts: pd.Series, k: int) -> tuple[pd.Series, int]:
-    """Keeps at most ``k`` counters: subtracts the (k+1)-th largest count from all."""
-    if len(counts) <= k:
-        return counts, 0
-    cut = int(counts.nlargest(k + 1).iloc[-1])
-    kept = counts - cut
-    return kept[kept > 0], cut
-
-
-def _summaries(k: int, col: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        subtracted = 0
-        for batch in batches:
-            values = batch[col]
-            rows += len(values)
-            counts = counts.add(values.value_counts(), fill_value=0).astype("int64")
-            counts, cut = _reduce(counts, k)
-            subtracted += cut
-        out = pd.DataFrame({"value": counts.index.astype("int64"), "cnt": counts.values.astype("int64")})
-        out["rows"] = 0
-        out["subtracted"] = 0
-        meta = pd.DataFrame({"value": [None], "cnt": [0], "rows": [rows], "subtracted": [subtracted]})
-        yield pd.concat([out, meta], ignore_index=True).astype(
-            {"value": "Int64", "cnt": "int64", "rows": "int64", "subtracted": "int64"}
-        )
-
-    return summarise
 
 
 def heavy_hitters(df: DataFrame, col: str, share: float, max_error_share: float) -> DataFrame:
-    """Values of the integer column ``col`` whose estimated count is at least ``share`` of all rows.
+    """Values of ``col`` whose estimated count is at least ``share`` of all rows, as ``value`` and ``est``.
 
-    Returns ``value`` and ``est``: every value with a true count of at least
-    ``share`` * L appears, each ``est`` lies between the true count and
-    ``max_error_share`` * L above it, so no value below
-    (``share`` - ``max_error_share``) * L appears. NULL values are not counted.
+    Every task keeps a summary of a fixed number of counters, and only summaries are
+    merged, however many distinct values there are. With L rows, every value with a true
+    count of at least ``share`` * L appears, and each ``est`` lies between the true count and
+    ``max_error_share`` * L above it. NULL values are not counted.
     """
-    k = math.ceil(1 / max_error_share)
-    values = df.where(F.col(col).isNotNull()).select(F.col(col).cast("long").alias(col))
-    summaries = values.mapInPandas(_summaries(k, col), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("value").agg(
-        F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"), F.sum("subtracted").alias("subtracted")
-    )
-    # At most k counters per task: stored once, then read for the totals and for the result,
-    # so the summaries are computed a single time.
-    merged = materialized(merged, fresh_path(df.sparkSession, "sketches", "heavy_hitters"))
-    totals = merged.where(F.col("value").isNull())
-    total_rows = totals.select("rows").scalar()
-    slack = totals.select("subtracted").scalar()
-    est = F.col("cnt") + slack
-    return merged.where(F.col("value").isNotNull() & (est >= total_rows * F.lit(share))).select(
-        "value", est.alias("est")
+    # The summary's error is at most 3.5 / counters of all rows.
+    counters = math.ceil(4 / max_error_share)
+    # No more values than this can have an estimate that large.
+    most = math.ceil(1 / (share - max_error_share)) + 1
+    summary = df.where(F.col(col).isNotNull()).agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(`{col}`, {most}, {counters})").alias("top")
     )
+    return summary.select("rows", F.inline("top").alias("value", "est")).where(
+        F.col("est") >= F.col("rows") * F.lit(share)
+    ).select("value", "est")

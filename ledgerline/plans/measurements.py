@@ -66,3 +66,27 @@ def measurement_schema(spark: SparkSession, folder: str) -> DataFrame:
     parsed = _parsed(spark, folder)
     objects = parsed.select(F.explode("_arr").alias("obj"))
     return objects.agg(F.schema_of_variant_agg("obj").alias("schema"), F.count(F.lit(1)).alias("objects"))
+
+
+def test_capability(spark: SparkSession, folder: str) -> DataFrame:
+    """Process capability per tester, measured quantity and limits."""
+    return capability(read_table(spark, folder, "func_test"))
+
+
+def capability(tests: DataFrame) -> DataFrame:
+    """How well measured values keep within their limits: mean, spread, values outside and ``cpk``.
+
+    ``cpk`` is the distance from the mean to the nearer limit in units of three standard
+    deviations; it is NULL for a single value or equal ones. Copies of a test count once.
+    """
+    once = tests.select("TEST_ID", "TESTER", "RESULT_JSON").distinct()
+    values = once.select("TESTER", F.explode(measurement_array(F.col("RESULT_JSON"))).alias("_obj")).select(
+        "TESTER", measurement_struct(F.col("_obj")).alias("_m")
+    ).select("TESTER", "_m.*").dropna(subset=["item", "value", "lo", "hi"])
+    stats = values.groupBy("TESTER", "item", "unit", "lo", "hi").agg(
+        F.count(F.lit(1)).alias("n"), F.mean("value").alias("mean"), F.stddev_samp("value").alias("stddev"),
+        F.count(F.when((F.col("value") < F.col("lo")) | (F.col("value") > F.col("hi")), 1)).alias("outside"),
+        (F.min("value") < F.max("value")).alias("_varies"),
+    )
+    nearer = F.least(F.col("hi") - F.col("mean"), F.col("mean") - F.col("lo"))
+    return stats.withColumn("cpk", F.when(F.col("_varies"), nearer / (3 * F.col("stddev")))).drop("_varies")

@@ -381,7 +381,7 @@ def approx_item_popularity(
 ) -> DataFrame:
     """Products on at least ``share`` of all sale lines, with estimated line counts.
 
-    One pass with a Misra-Gries summary per task (``operators.sketches``):
+    One pass with a bounded summary per task (``operators.sketches``):
     every product at or above the share is returned, each estimate is at most
     ``error`` of all lines above the true count, and only a bounded number of
     counters per task is shuffled, however many products there are.

@@ -246,3 +246,27 @@ def libsvm_readings(spark: SparkSession, folder: str) -> DataFrame:
     spi_libsvm_points(_points(spark, folder)).write.mode("overwrite").format("libsvm").save(path)
     back = spark.read.format("libsvm").option("numFeatures", 3).load(path)
     return back.select(F.col("label").cast("double"), vector_to_array("features").alias("features"))
+
+
+def paste_defect_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of boards failing optical inspection per band of solder-paste volume, to set paste limits.
+
+    A board counts once: its latest well-formed paste reading against its first optical
+    result. Bands are 5 wide and named by their lower end; boards lacking either are left out.
+    """
+    return defect_rate_by_volume(read_table(spark, folder, "inspection"))
+
+
+def defect_rate_by_volume(insp: DataFrame) -> DataFrame:
+    """``band, boards, failed, fail_rate`` over inspection records."""
+    read = (F.col("STATION") == SPI) & F.col("READINGS").rlike(THREE_NUMBERS)
+    volume = F.split(F.trim("READINGS"), " +")[0].try_cast("double")
+    boards = insp.where(F.col("sn").isNotNull()).groupBy("sn").agg(
+        F.max(F.when(read, F.struct("INSPECT_TIME", "INSP_ID", volume.alias("volume")))).alias("paste"),
+        F.min(F.when(F.col("STATION") == "AOI", F.struct("INSPECT_TIME", "INSP_ID", "RESULT"))).alias("optical"),
+    ).where(F.col("paste").isNotNull() & F.col("optical").isNotNull())
+    band = (F.floor(F.col("paste.volume") / 5) * 5).cast("bigint")
+    bands = boards.groupBy(band.alias("band")).agg(
+        F.count(F.lit(1)).alias("boards"), F.count(F.when(F.upper("optical.RESULT") == "FAIL", 1)).alias("failed")
+    )
+    return bands.withColumn("fail_rate", F.col("failed") / F.col("boards"))

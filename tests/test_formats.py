@@ -33,6 +33,8 @@ def test_bucket_metadata(spark, sf001):
 
 def test_partition_pruning(spark, sf001):
     df = formats.partitioned_inspections(spark, sf001)
+    files = df.inputFiles()
+    assert len(files) == len({f.rsplit("/", 1)[0] for f in files})
     day = df.select("insp_day").first()[0]
     one = df.where((F.col("STATION") == "SPI") & (F.col("insp_day") == F.lit(day)))
     plan = one._jdf.queryExecution().executedPlan().toString()

@@ -128,3 +128,19 @@ def test_only_a_final_comma_is_removed(spark, tmp_path):
     df.write.parquet(str(tmp_path / "func_test.parquet"))
     got = sorted(r.TEST_ID for r in jobs.test_measurements(spark, str(tmp_path)).collect())
     assert got == [1]
+
+
+def test_capability_of_small_samples(spark):
+    def one(value, item="v"):
+        return json.dumps({"item": item, "value": value, "lo": 0.0, "hi": 10.0, "unit": "V"})
+
+    rows = [
+        (1, "T1", f"{one(4.0)},{one(6.0)}"), (1, "T1", f"{one(4.0)},{one(6.0)}"), (2, "T1", one(11.0)),
+        (3, None, one(5.0)), (4, "T2", f"{one(0.1)},{one(0.1)},{one(0.1)}"), (5, "T2", "no list"), (6, "T2", None),
+        (7, "T1", one(None)),
+    ]
+    got = {r.TESTER: r for r in jobs.capability(spark.createDataFrame(rows, "TEST_ID long, TESTER string, RESULT_JSON string")).collect()}
+    assert {k: (r.n, r.outside) for k, r in got.items()} == {"T1": (3, 1), None: (1, 0), "T2": (3, 0)}
+    assert got[None].stddev is None and got[None].cpk is None and got["T2"].cpk is None
+    assert abs(got["T1"].mean - 7) < 1e-9 and abs(got["T1"].stddev - 13 ** 0.5) < 1e-9
+    assert abs(got["T1"].cpk - 3 / (3 * 13 ** 0.5)) < 1e-9

@@ -144,3 +144,18 @@ def test_points_match_sql(spark, sf001, name):
     from tests.oracle import assert_same_rows
 
     assert_same_rows(getattr(sp, name)(spark, sf001), reference_sql(name), sf001)
+
+
+def test_defect_rate_takes_latest_reading_and_first_result(spark):
+    from ledgerline.plans.solder_paste import defect_rate_by_volume
+
+    rows = [
+        (1, "SPI", "a", 1, "OK", "99 1 1"), (2, "SPI", "a", 2, "OK", " 74.99 1  1 "), (3, "SPI", "a", 3, "OK", "bad"),
+        (4, "AOI", "a", 4, "fail", None), (5, "AOI", "a", 5, "PASS", None), (4, "AOI", "a", 4, "fail", None),
+        (6, "SPI", "b", 1, "OK", "75.00 1 1"), (7, "AOI", "b", 1, None, None),
+        (8, "SPI", "c", 1, "OK", "75 1 1"), (9, "AOI", "d", 1, "FAIL", None), (10, "SPI", None, 1, "OK", "75 1 1"),
+        (11, "SPI", "e", 1, "OK", "-0.5 1 1"), (12, "AOI", "e", 1, "PASS", None),
+    ]
+    df = spark.createDataFrame(rows, "INSP_ID long, STATION string, sn string, t long, RESULT string, READINGS string")
+    got = defect_rate_by_volume(df.selectExpr("*", "timestamp_seconds(t) as INSPECT_TIME")).collect()
+    assert sorted(map(tuple, got)) == [(-5, 1, 0, 0.0), (70, 1, 1, 1.0), (75, 1, 0, 0.0)]
