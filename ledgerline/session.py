@@ -84,26 +84,3 @@ def materialized(df: DataFrame, path: str, by: str | None = None) -> DataFrame:
         df = df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), by)
     df.write.mode("errorifexists").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-# Stored input bytes per task when text parsing is spread out.
-PARSE_BYTES_PER_TASK = 256 * 1024
-
-
-def spread(df: DataFrame, bytes_per_task: int = PARSE_BYTES_PER_TASK) -> DataFrame:
-    """``df`` spread round-robin over more tasks when CPU-heavy per-row work would
-    otherwise run in too few.
-
-    For parsing text that arrives as a few large files: the task count follows
-    the input size estimated from the plan (``bytes_per_task`` of stored input
-    each), capped by the cluster's default parallelism. Inputs that already have
-    that many partitions are left as they are, with no shuffle.
-    """
-    spark = df.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    current = df.rdd.getNumPartitions()
-    if current >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    wanted = min(cores, max(1, -(-size // bytes_per_task)))
-    return df.repartition(wanted) if wanted > current else df

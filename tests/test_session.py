@@ -33,12 +33,3 @@ def test_delays_ignore_the_session_time_zone(spark):
         assert got == int((end - start).total_seconds() * 1_000_000)
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
-
-
-def test_spread_only_where_needed(spark):
-    from ledgerline.session import spread
-
-    many = spark.range(0, 1000, numPartitions=spark.sparkContext.defaultParallelism)
-    assert spread(many) is many
-    one = spark.range(0, 1000, numPartitions=1)
-    assert spread(one, bytes_per_task=1).rdd.getNumPartitions() > 1
