@@ -5,12 +5,16 @@ name appears in the corpus only beside one phone number, hiding the number hides
 nothing. Corpus counts measure this. With the information content of an entity ``c``,
 ``IC(c) = log2(N / n(c))``, and its pointwise mutual information with a word ``t`` seen
 beside it, ``PMI(t, c) = log2(N * n(t, c) / (n(t) * n(c)))``, the share ``PMI / IC`` says how
-much of the entity the word reveals, 1 being all of it. Words above one threshold are
-generalised, above a higher one removed. Everything runs as DataFrame functions.
+much of the entity the word reveals, 1 being all of it. Most entities stand in one or two
+texts, where a word may be beside them by chance, so the information is estimated with
+caution: the fewer texts show the pair, the more is taken off. Words above one threshold
+are generalised, above a higher one removed. Everything runs as DataFrame functions.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,8 +36,9 @@ KINDS = ("email", "ip", "card", "phone")
 NAME = r"(?<![\p{L}\p{N}])\p{Lu}[\p{L}\p{N}]{2,}+"
 # Characters on each side of an entity in which words count as seen beside it.
 REACH = 100
-# Different texts in which a word must stand beside an entity before it is judged.
-SUPPORT = 3
+# A name's chance of standing beside an entity is taken as low as the texts leave credible: a chance
+# ``p`` would show it in all of ``n`` texts with probability ``p ** n``, which must reach this.
+BELIEVED = 0.3
 GENERALISE = 0.7
 REMOVE = 0.9
 
@@ -88,20 +93,15 @@ def _beside(marked: DataFrame) -> DataFrame:
     )
 
 
-def disclosing_names(
-    found: DataFrame, documents: DataFrame, text: str = "text", support: int = SUPPORT
-) -> DataFrame:
+def disclosing_names(found: DataFrame, documents: DataFrame, text: str = "text") -> DataFrame:
     """How much each name reveals of an entity it stands beside: ``entity, name, share``.
 
-    Counts are over different texts, so copies of one document prove nothing. Names
-    beside an entity in fewer than ``support`` texts are left out.
+    Counts are over different texts, so copies of one document prove nothing. Every pair is
+    judged, also those of a single text, by the lowest information its texts make believable.
     """
     spark = found.sparkSession
     marked = found.where(F.size("spans") > 0)
-    together = (
-        _beside(marked).groupBy("entity", "name").agg(F.count_distinct("copy").alias("n_both"))
-        .where(F.col("n_both") >= support)
-    )
+    together = _beside(marked).groupBy("entity", "name").agg(F.count_distinct("copy").alias("n_both"))
     together = materialized(together, fresh_path(spark, "disclosure"))
     value = F.explode(F.transform("spans", lambda s: F.when(
         s["kind"].isin("card", "phone"), digits(s["value"])).otherwise(F.lower(s["value"]))))
@@ -118,7 +118,8 @@ def disclosing_names(
     )
     total = found.agg(F.count_distinct("copy")).first()[0]
     content = F.log2(F.lit(float(max(total, 1))) / F.col("n_entity"))
-    shared = F.log2(total * F.col("n_both") / (F.col("n_name") * F.col("n_entity")).cast("double"))
+    observed = F.log2(total * F.col("n_both") / (F.col("n_name") * F.col("n_entity")).cast("double"))
+    shared = observed + math.log2(BELIEVED) / F.col("n_both")
     return (
         together.join(entities, "entity").join(names, "name")
         .select("entity", "name", F.when(content > 0, shared / content).otherwise(0.0).alias("share"))
@@ -127,7 +128,7 @@ def disclosing_names(
 
 def find_personal_data(
     documents: DataFrame, key: str = "doc_id", text: str = "text",
-    support: int = SUPPORT, generalise: float = GENERALISE, remove: float = REMOVE,
+    generalise: float = GENERALISE, remove: float = REMOVE,
 ) -> DataFrame:
     """Personal data of each document: ``key`` and ``spans`` (kind, start, end, value).
 
@@ -146,7 +147,7 @@ def find_personal_data(
         ),
         fresh_path(spark, "disclosure"),
     )
-    shares = disclosing_names(found, documents, support=support).where(F.col("share") >= generalise)
+    shares = disclosing_names(found, documents).where(F.col("share") >= generalise)
     marked = found.where(F.size("spans") > 0)
     told = (
         _beside(marked).join(shares, ["entity", "name"])
