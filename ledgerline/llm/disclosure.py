@@ -75,14 +75,17 @@ def base_spans(text: Column) -> Column:
 
 
 def _beside(marked: DataFrame) -> DataFrame:
-    """One row per entity mention and name beside it: ``row, copy, entity, name``."""
+    """One row per entity mention and name beside it: ``row, copy, entity, name``.
+
+    One character more than ``REACH`` is read on each side. Where the text goes on that far, what
+    stands there belongs to a word that is only partly within reach, which is left out.
+    """
     mention = marked.select("row", "copy", "text", F.explode("spans").alias("span"))
     start, end = F.col("span.start"), F.col("span.end")
-    before = F.regexp_replace(
-        F.substring(F.col("text"), F.greatest(start - REACH, F.lit(0)) + 1, F.least(start, F.lit(REACH))),
-        r"^\S*+", "",
-    )
-    after = F.regexp_replace(F.substring(F.col("text"), end + 1, F.lit(REACH)), r"\S++$", "")
+    before = F.substring(F.col("text"), F.greatest(start - REACH - 1, F.lit(0)) + 1, F.least(start, F.lit(REACH + 1)))
+    before = F.when(start > REACH, F.regexp_replace(before, r"^\S++", "")).otherwise(before)
+    after = F.substring(F.col("text"), end + 1, F.lit(REACH + 1))
+    after = F.when(F.length(after) > REACH, F.regexp_replace(after, r"\S++$", "")).otherwise(after)
     context = F.concat_ws(" \n ", before, after)
     value = F.when(F.col("span.kind").isin("card", "phone"), digits(F.col("span.value"))).otherwise(
         F.lower("span.value")
