@@ -4,8 +4,8 @@ Three fixed forms are always reported: assignments such as ``password = ...``,
 access keys and long hexadecimal strings. Strings of other forms are judged by
 their randomness: a window slides over the string, and the Shannon entropy of the
 characters inside it is kept up to date from the character that enters and the one
-that leaves. Each character class has its own threshold, as random hexadecimal text
-has fewer symbols than random base64 text.
+that leaves. Each character class has its own threshold, as random text of fewer symbols
+has less entropy: hexadecimal, letters of one case with digits, and all others.
 """
 
 from __future__ import annotations
@@ -27,11 +27,17 @@ HEX = r"[0-9a-f]{24,}+"
 
 KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
-# Bits per character in a window of 20 from which a string counts as random.
+# Bits per character in a window of 20 from which a string counts as random. Of random strings of 20
+# characters, these find at least nine in ten. Names and paths with symbols in them are common in
+# ordinary text and often reach 3.8, so they have a higher threshold, which finds eight in ten.
 HEX_BITS = 3.0
-MIXED_BITS = 3.9
+ONE_CASE_BITS = 3.5
+MIXED_BITS = 3.8
+SYMBOL_BITS = 3.9
 # Runs of at least a window's length that hold a digit, the only strings worth measuring.
 CANDIDATE = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])[A-Za-z0-9+/_=-]{20,}+"
+# Keys between symbols, as in ``key-...``, are also measured by themselves.
+PART = r"(?<![A-Za-z0-9])(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{20,}+"
 # Placeholders, counting sequences and UUIDs look random but are no secrets.
 ALLOWED = (
     r"(?i)example|placeholder|changeme|xxxx|0123456789|123456789|abcdefghij"
@@ -95,6 +101,16 @@ def window_entropy(value: Column, window: int = WINDOW) -> Column:
     )
 
 
+def looks_random(value: Column) -> Column:
+    """Whether the entropy of ``value`` reaches the threshold of its character class."""
+    return window_entropy(value) >= (
+        F.when(value.rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), HEX_BITS)
+        .when(value.rlike("^(?:[0-9a-z]+|[0-9A-Z]+)$"), ONE_CASE_BITS)
+        .when(value.rlike("^[0-9A-Za-z]+$"), MIXED_BITS)
+        .otherwise(SYMBOL_BITS)
+    )
+
+
 def random_spans(text: Column, known: Column, allowed: str = ALLOWED) -> Column:
     """Random-looking strings outside the ``known`` spans and not on the allow-list."""
     candidates = F.filter(
@@ -106,9 +122,10 @@ def random_spans(text: Column, known: Column, allowed: str = ALLOWED) -> Column:
     )
     return F.filter(
         fresh,
-        lambda s: window_entropy(s["value"]) >= F.when(
-            s["value"].rlike("^(?:[0-9a-f]+|[0-9A-F]+)$"), HEX_BITS
-        ).otherwise(MIXED_BITS),
+        lambda s: F.exists(
+            F.array_distinct(F.concat(F.array(s["value"]), F.regexp_extract_all(s["value"], F.lit(PART), F.lit(0)))),
+            looks_random,
+        ),
     )
 
 
