@@ -16,6 +16,13 @@ from pyspark.sql import functions as F
 from ledgerline.session import read_table
 
 ENTRIES = 32
+# Scripts written without spaces between words; each of their characters counts as a word.
+UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}\p{IsTibetan}"
+# Between words: white space of any kind, the place after a punctuation mark or symbol, and both sides
+# of a character of those scripts.
+BETWEEN = (
+    rf"[\s\p{{Z}}]++|(?<=[\p{{P}}\p{{S}}{UNSPACED}])(?=[^\s\p{{Z}}])|(?<=[^\s\p{{Z}}])(?=[{UNSPACED}])"
+)
 # Low bits of a hashed k-mer that hold its place in the text.
 PLACE_BITS = 24
 
@@ -51,12 +58,12 @@ def number_repeats(ordered: Column) -> Column:
 def signature(text: Column, entries: int = ENTRIES) -> Column:
     """The ordered MinHash signature of a text, as ``entries`` integers.
 
-    A k-mer is a space-separated word with its successor. Each is hashed with the number of
+    A k-mer is a word with its successor, where words end as ``BETWEEN`` says. Each is hashed with the number of
     its earlier occurrences, and keeps its place in the low bits. The hash orders are rotations
     of this one: order ``i`` starts at the ``i``-th of evenly spaced points and wraps around.
     Equal texts have equal signatures; a null text counts as empty.
     """
-    words = F.split(F.coalesce(text, F.lit("")), " ")
+    words = F.split(F.coalesce(text, F.lit("")), BETWEEN)
     place = (1 << PLACE_BITS) - 1
     hashed = F.transform(
         F.array(words),

@@ -104,6 +104,19 @@ def test_signatures_follow_edits_and_order(spark):
     assert like["halves swapped"] < 0.75
 
 
+def test_half_edited_texts_without_spaces_stay_alike(spark):
+    """The texts are random characters and numbers, made up for the test."""
+    rng = random.Random(4)
+    scripts = {"Chinese": (0x4E00, 0x9FA5), "Japanese": (0x3042, 0x3093), "Thai": (0x0E01, 0x0E2E)}
+    halves = {k: ["".join(chr(rng.randint(*span)) for _ in range(400)) for _ in range(3)] for k, span in scripts.items()}
+    for name, mark in {"tabs": "\t", "lines": "\n", "commas": ","}.items():
+        halves[name] = [mark.join(str(rng.randrange(10**6)) for _ in range(300)) + mark for _ in range(3)]
+    df = spark.createDataFrame([(k, a + b, a + c) for k, (a, b, c) in halves.items()], "k string, a string, b string")
+    like = {r["k"]: r["l"] for r in df.select("k", order_minhash.likeness(
+        order_minhash.signature(F.col("a")), order_minhash.signature(F.col("b"))).alias("l")).collect()}
+    assert all(0 < like[k] < 0.7 for k in halves), like
+
+
 def test_signatures_of_odd_texts(spark):
     rows = [(None,), ("",), ("a",), ("a a a a a",), ("a a a",), ("😀 " * 10,), ("x" * 100000,)]
     got = [r["s"] for r in spark.createDataFrame(rows, "t string").select(order_minhash.signature(F.col("t")).alias("s")).collect()]
