@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.llm.text_batches import by_bytes, raw
+from ledgerline.llm.token_counts import encode
 from ledgerline.llm.vocabulary import PATTERN, send_file, vocabulary_path
 from ledgerline.session import read_table
 
@@ -63,10 +64,10 @@ def train(documents: DataFrame, path: str, text: str = "text", language: str = "
         for batch in batches:
             encoding = encoding or _rank_encoding(vocabulary.value)
             for name, value in zip(batch.column("language").to_pylist(), raw(batch.column("text"))):
-                ids = encoding.encode_to_numpy(value.lower().decode("utf-8", "replace"))
                 if name not in counts:
                     counts[name] = np.zeros(encoding.max_token_value + 1, dtype="int64")
-                np.add.at(counts[name], ids, 1)
+                for ids in encode(encoding, value.lower()):
+                    np.add.at(counts[name], ids, 1)
         for name, row in counts.items():
             seen = np.flatnonzero(row)
             yield pa.RecordBatch.from_arrays(

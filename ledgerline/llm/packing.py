@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerline.llm.text_batches import raw
-from ledgerline.llm.token_counts import stretches
+from ledgerline.llm.token_counts import encode
 from ledgerline.llm.vocabulary import byte_level_encoding, send_file, vocabulary_path
 from ledgerline.session import read_table
 
@@ -110,10 +110,8 @@ class Packer:
         self.waiting = 0
 
     def add(self, key, text: bytes) -> None:
-        encode = self.encoding.encode_to_numpy
-        parts = [encode(p, allowed_special="all") for p in stretches(text.decode("utf-8", "replace"))]
         self.keys.append(key)
-        self.texts.append(np.concatenate([*parts, [self.end_id]]).astype("<u4"))
+        self.texts.append(np.concatenate([*encode(self.encoding, text), [self.end_id]]).astype("<u4"))
         self.done.append(0)
         self.waiting += len(self.texts[-1])
 

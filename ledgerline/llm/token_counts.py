@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 
+import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,10 +20,27 @@ TOKEN_LIMIT = 512
 STRETCH = 1 << 20
 # No token spans the end of a word and the space after it.
 SAFE_CUT = re.compile(r"(?<=[0-9A-Za-z])(?= )")
+# The encoder's pattern overflows on a million white-space characters before a word; such runs are cut out from this length.
+LONG_GAP = 100_000
+GAP = re.compile(r"(?<![^\S\x1c-\x1f])[^\S\x1c-\x1f]{%d,}" % LONG_GAP)
 
 
-def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
-    """``text`` in parts of about ``size`` characters whose tokens are those of the whole."""
+def stretches(text: str, added: Collection[str] = (), size: int = STRETCH) -> Iterator[str]:
+    """``text`` in parts of about ``size`` characters whose tokens are those of the whole.
+
+    ``added`` are the vocabulary's added tokens. Very long runs of white space are parts of
+    their own, without the last character where a word follows, as that joins the word.
+    """
+    start = 0
+    for gap in GAP.finditer(text) if len(text) > LONG_GAP else ():
+        joins = gap.end() < len(text) and not text.startswith(tuple(added), gap.end())
+        yield from _between_words(text[start:gap.start()], size)
+        start = gap.end() - joins
+        yield text[gap.start():start]
+    yield from _between_words(text[start:] if start else text, size)
+
+
+def _between_words(text: str, size: int) -> Iterator[str]:
     start = 0
     while len(text) - start > size and (cut := SAFE_CUT.search(text, start + size)):
         yield text[start:cut.start()]
@@ -29,6 +48,13 @@ def stretches(text: str, size: int = STRETCH) -> Iterator[str]:
     yield text[start:] if start else text
 
 
+def encode(encoding: tiktoken.Encoding, text: bytes) -> Iterator[np.ndarray]:
+    """The token ids of a UTF-8 text, in stretches; added tokens are recognised."""
+    added = encoding.special_tokens_set
+    for part in stretches(text.decode("utf-8", "replace"), added):
+        yield encoding.encode_to_numpy(part, allowed_special=added)
+
+
 def count_tokens(documents: DataFrame, path: str, text: str = "text", into: str = "n_tokens") -> DataFrame:
     """Adds ``into``: how many tokens each text has under the vocabulary file at ``path``.
 
@@ -43,14 +69,7 @@ def count_tokens(documents: DataFrame, path: str, text: str = "text", into: str
     def lengths(texts: pa.Array) -> pa.Array:
         if not loaded:
             loaded.append(byte_level_encoding(vocabulary.value))
-        encode = loaded[0].encode_to_numpy
-        return pa.array(
-            [
-                sum(len(encode(part, allowed_special="all")) for part in stretches(t.decode("utf-8", "replace")))
-                for t in raw(texts)
-            ],
-            pa.int64(),
-        )
+        return pa.array([sum(map(len, encode(loaded[0], t))) for t in raw(texts)], pa.int64())
 
     return documents.withColumn(into, lengths(F.col(text)))
 

@@ -78,12 +78,22 @@ def test_token_counts_equal_the_tokenizer(odd, tokenizer):
 def test_stretches_keep_tokens(tokenizer):
     encoding = byte_level_encoding(open(vocabulary_path(BPE), "rb").read())
     text = "Some words, 12 numbers <|endoftext|> and  gaps\n here. " * 50
-    parts = list(token_counts.stretches(text, 100))
+    parts = list(token_counts.stretches(text, size=100))
     assert len(parts) > 10 and "".join(parts) == text
     ids = [i for p in parts for i in encoding.encode(p, allowed_special="all")]
     assert ids == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_very_long_white_space_keeps_its_tokens(spark, tokenizer):
+    gap = " " * 3_000_000
+    texts = [gap + "word", "a" + gap + "<|endoftext|>b" + gap, "x" + "\n" * 150_000 + "\x1c y", " \t" * 80_000 + "\u00a0z", gap]
+    found = token_counts.count_tokens(spark.createDataFrame([(t,) for t in texts], "text string"), vocabulary_path(BPE))
+    assert [r["n_tokens"] for r in found.collect()] == [len(tokenizer.encode(t, add_special_tokens=False).ids) for t in texts]
+    encoding = byte_level_encoding(open(vocabulary_path(BPE), "rb").read())
+    for text in texts[1:4]:
+        assert np.concatenate(list(token_counts.encode(encoding, text.encode()))).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_is_an_exact_round_trip(odd, tokenizer):
     pieces = packing.pack_documents(odd.where("doc_id <> 3 and doc_id is not null").coalesce(1), vocabulary_path(BPE)).collect()
     documents, sequences = defaultdict(list), defaultdict(list)
