@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def inferred_json_schema(df: DataFrame, col: str) -> str | None:
@@ -35,3 +36,47 @@ def expand_json_column(df: DataFrame, col: str, schema: str | None = None, prefi
     others = [c for c in df.columns if c != col]
     out = parsed.select(*others, *[F.col("_json")[f].alias(f"{prefix or ''}{f}") for f in fields])
     return out
+
+
+def conform(value: Column, found: T.DataType, wanted: T.DataType) -> Column:
+    """``value`` of type ``found`` as ``wanted``: fields are matched by name at every depth.
+
+    Fields that ``found`` lacks are NULL, others that ``wanted`` lacks are left out.
+    """
+    if isinstance(wanted, T.StructType) and isinstance(found, T.StructType):
+        own = {f.name: f.dataType for f in found}
+        fields = [
+            (conform(value[f.name], own[f.name], f.dataType) if f.name in own else F.lit(None).cast(f.dataType)).alias(f.name)
+            for f in wanted
+        ]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(wanted, T.ArrayType) and isinstance(found, T.ArrayType):
+        return F.transform(value, lambda element: conform(element, found.elementType, wanted.elementType))
+    return value.try_cast(wanted)
+
+
+def _common(found: T.DataType, wanted: T.DataType) -> T.DataType:
+    """``found`` without the fields that ``wanted`` lacks, at every depth."""
+    if isinstance(wanted, T.StructType) and isinstance(found, T.StructType):
+        own = {f.name: f.dataType for f in found}
+        shared = [T.StructField(f.name, _common(own[f.name], f.dataType)) for f in wanted if f.name in own]
+        return T.StructType(shared) if shared else found
+    if isinstance(wanted, T.ArrayType) and isinstance(found, T.ArrayType):
+        return T.ArrayType(_common(found.elementType, wanted.elementType))
+    return found
+
+
+def restore_documents(texts: DataFrame, col: str, wanted: T.StructType) -> DataFrame:
+    """One row per JSON text in ``col``, with the columns of ``wanted``.
+
+    The fields and their nesting are found from all texts; each is then brought to its type in
+    ``wanted``. A field that a text lacks is NULL there. Text that is no JSON object gives a row
+    of NULLs.
+    """
+    json = texts.select(col)
+    schema = inferred_json_schema(json.where(F.col(col).rlike(r"^\s*\{")), col)
+    if schema is None or not schema.startswith("STRUCT<"):
+        return json.select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in wanted])
+    found = _common(T.DataType.fromDDL(schema), wanted)
+    parsed = json.select(F.from_json(F.col(col), found).alias("document"))
+    return parsed.select(conform(F.col("document"), found, wanted).alias("document")).select("document.*")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.operators import mining
 from ledgerline.plans.retail import sale_documents_frame
-from ledgerline.session import fresh_path, materialized, output_path
+from ledgerline.session import fresh_path, materialized, new_version
 
 MIN_SUPPORT = 0.001
 MIN_CONFIDENCE = 0.04
@@ -103,8 +103,8 @@ def basket_analysis(spark: SparkSession, folder: str) -> DataFrame:
     _, model = _fit(spark, folder)
     itemsets = mining.itemsets_of(model)
     grouped = mining.group_rules(mining.rules_of(model))
-    itemsets.write.mode("overwrite").parquet(output_path(spark, "mining", "frequent_itemsets"))
-    _report_lines(itemsets, grouped).write.mode("overwrite").text(output_path(spark, "mining", "report"))
+    itemsets.write.mode("overwrite").parquet(new_version(spark, "mining", "frequent_itemsets"))
+    _report_lines(itemsets, grouped).write.mode("overwrite").text(new_version(spark, "mining", "report"))
     return grouped
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measurements import binds_strictly, measurement_array, measurement_struct
-from ledgerline.session import output_path, read_table
+from ledgerline.session import new_version, read_table
 
 MEASUREMENT_COLUMNS = ["TEST_ID", "sn", "pos", "item", "value", "lo", "hi", "unit"]
 
@@ -35,7 +35,7 @@ def test_measurements(spark: SparkSession, folder: str) -> DataFrame:
         "TEST_ID", "sn", "RESULT_JSON",
         F.when(F.col("RESULT_JSON").isNull(), "no text").otherwise("not a list of JSON objects").alias("reason"),
     )
-    bad.write.mode("overwrite").parquet(output_path(spark, "measurements", "bad_records"))
+    bad.write.mode("overwrite").parquet(new_version(spark, "measurements", "bad_records"))
     return _unpack(parsed)
 
 
@@ -49,7 +49,7 @@ def test_measurements_strict(spark: SparkSession, folder: str) -> DataFrame:
         "_binds", F.coalesce(binds_strictly(F.col("_arr")), F.lit(False))
     )
     parsed.where(~F.col("_binds")).select("TEST_ID").write.mode("overwrite").parquet(
-        output_path(spark, "measurements", "strict_skipped")
+        new_version(spark, "measurements", "strict_skipped")
     )
     return _unpack(parsed.where(F.col("_binds")))
 

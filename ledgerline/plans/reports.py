@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.functions.numbers import text_to_double
+from ledgerline.functions.numbers import is_integer_zero, text_to_double
 from ledgerline.operators.clean import clean_table, keep_live_rows, keep_valid_keys
 from ledgerline.operators.nest import first_per_key, nest_rows
 from ledgerline.operators.sketches import heavy_hitters
 from ledgerline.plans.retail import RetailTables, build_sale_documents, sale_documents_frame
-from ledgerline.session import output_path, read_table
+from ledgerline.session import fresh_path, materialized, new_version, read_table
 
 RETURN_SALES_TYPE = "2"
 
@@ -73,6 +73,39 @@ def item_daily_sales_of(docs: DataFrame) -> DataFrame:
     )
 
 
+def item_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected quantity per store, product and day for the week after the last sales day."""
+    return item_demand_forecast_of(_documents(spark, folder))
+
+
+FORECAST_WEEKS = 4
+
+
+def item_demand_forecast_of(docs: DataFrame) -> DataFrame:
+    """``item_demand_forecast`` over any sale documents.
+
+    A day's forecast is the mean quantity of the same weekday in the last four weeks, days
+    without sales counting 0. Returns and lines without a readable quantity or time are left
+    out. Sales are folded per store, product and day and stored first: the last day must be
+    known before the weeks can be told apart.
+    """
+    sold = docs.where(F.col("order_pdate").isNotNull() & (F.col("qty") > 0))
+    daily = materialized(
+        sold.groupBy("SUB_UNIT_NUM_ID", "ITEM_NUM_ID", F.to_date("order_pdate").alias("day")).agg(F.sum("qty").alias("qty")),
+        fresh_path(docs.sparkSession, "scores", "daily_demand"),
+    )
+    last = F.lit(daily.agg(F.max("day")).first()[0]).cast("date")
+    age = F.date_diff(last, "day")
+    weekdays = [F.sum(F.when((age + ahead) % 7 == 0, F.col("qty")).otherwise(0.0)) / FORECAST_WEEKS for ahead in range(1, 8)]
+    pairs = daily.where(age < 7 * FORECAST_WEEKS).groupBy("SUB_UNIT_NUM_ID", "ITEM_NUM_ID").agg(
+        *[total.alias(f"day{i}") for i, total in enumerate(weekdays)]
+    )
+    week = F.posexplode(F.array(*[f"day{i}" for i in range(7)])).alias("ahead", "forecast")
+    return pairs.select("SUB_UNIT_NUM_ID", "ITEM_NUM_ID", week).select(
+        "SUB_UNIT_NUM_ID", "ITEM_NUM_ID", F.date_add(last, F.col("ahead") + 1).alias("day"), "forecast"
+    )
+
+
 def hourly_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Per day of week (Sunday 1) and hour: lines, distinct orders, quantity and amount."""
     return hourly_sales_of(_documents(spark, folder))
@@ -266,7 +299,7 @@ SALES_WIDE_COLUMNS = {
 def sales_wide(spark: SparkSession, folder: str) -> DataFrame:
     """Writes the full wide table and returns its main columns, all text."""
     wide = sales_wide_table(RetailTables.load(spark, folder))
-    path = output_path(spark, "tables", "sales_wide")
+    path = new_version(spark, "tables", "sales_wide")
     wide.write.mode("overwrite").parquet(path)
     stored = spark.read.parquet(path)
     return stored.select(*[F.col(src).alias(name) for name, src in SALES_WIDE_COLUMNS.items()])
@@ -299,6 +332,41 @@ def orphan_report(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def lost_sale_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sale line that gives no sale document, with the reason."""
+    return lost_lines(RetailTables.load(spark, folder))
+
+
+# What an order lacks, by how far its best header gets.
+ORDER_LOSSES = ["header_flag", "no_store", "store_flag"]
+
+
+def lost_lines(t: RetailTables) -> DataFrame:
+    """Lines that ``build_sale_documents`` leaves out, with the first ``reason`` that holds.
+
+    The line itself may not be live, then its product may be missing or not live, then the
+    same is asked of its order's headers and their stores. Each order is reduced to how far
+    its best header gets before it meets the lines.
+    """
+    live = F.coalesce(F.col("DATA_SIGN") == "0", F.lit(False))
+    stores = t.stores.select("SUB_UNIT_NUM_ID", F.coalesce(is_integer_zero("DATA_SIGN"), F.lit(False)).alias("store_live"))
+    stage = F.when(~live, 0).when(F.isnull("store_live"), 1).when(~F.col("store_live"), 2).otherwise(3)
+    orders = t.headers.select("TML_NUM_ID", "SUB_UNIT_NUM_ID", "DATA_SIGN").join(stores, "SUB_UNIT_NUM_ID", "left").groupBy(
+        "TML_NUM_ID"
+    ).agg(F.max(stage).alias("stage"))
+    products = t.products.groupBy("ITEM_NUM_ID").agg(F.max(live).alias("product_live"))
+    lines = t.lines.select("TML_LINE_ID", "TML_NUM_ID", "ITEM_NUM_ID", "F_AMOUNT", live.alias("line_live"))
+    reason = (
+        F.when(~F.col("line_live"), "line_flag")
+        .when(F.isnull("product_live"), "no_product")
+        .when(~F.col("product_live"), "product_flag")
+        .when(F.isnull("stage"), "no_header")
+        .otherwise(F.get(F.array(*map(F.lit, ORDER_LOSSES)), F.col("stage")))
+    )
+    judged = lines.join(products, "ITEM_NUM_ID", "left").join(orders, "TML_NUM_ID", "left")
+    return judged.select("TML_LINE_ID", "TML_NUM_ID", "ITEM_NUM_ID", "F_AMOUNT", reason.alias("reason")).where("reason is not null")
+
+
 def duplicate_headers(spark: SparkSession, folder: str) -> DataFrame:
     """Order ids with two or more header rows: number of rows and of distinct versions."""
     hdr = read_table(spark, folder, "tml_hdr")

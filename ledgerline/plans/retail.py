@@ -13,11 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ledgerline.functions.json_columns import restore_documents
 from ledgerline.functions.numbers import text_to_double
 from ledgerline.functions.times import calendar_fields, oracle_time_parts, oracle_time_text
 from ledgerline.operators.clean import keep_live_rows, keep_live_rows_numeric
 from ledgerline.operators.nest import empty_if_null, first_per_key, nest_rows
-from ledgerline.session import output_path, read_table
+from ledgerline.session import new_version, read_table
 from ledgerline.sources.documents import KeyedDocumentTable, read_documents, write_documents
 
 HEADER_FIELDS = [
@@ -55,6 +56,15 @@ DOCUMENT_COLUMNS = [
     "f_year", "f_month", "f_day", "f_week", "f_hour", "cashList",
 ]
 
+# Types of a document's columns that are not text.
+DOCUMENT_TYPES = {
+    "TML_LINE_ID": "bigint", "TML_NUM_ID": "bigint", "ITEM_NUM_ID": "bigint", "SUB_UNIT_NUM_ID": "bigint",
+    "USR_NUM_ID": "bigint", "deduct_amount": "double", "f_amount": "double", "qty": "double",
+    "order_pdate": "timestamp_ntz", "f_year": "int", "f_month": "int", "f_day": "int", "f_week": "int", "f_hour": "int",
+    "cashList": "array<struct<CASH_NUM_ID:bigint,RESERVED_NO:bigint,PAY_TYPE_ID:bigint,PAY_AMOUNT_raw:string,"
+                "pay_amount:double,CASH_TYPE_NUM_ID:string,DATA_SIGN:string,PAY_TYPE_NAME:string,IS_REAL:string>>",
+}
+
 RAW_MEASURES = ["DEDUCT_AMOUNT_raw", "F_AMOUNT_raw", "QTY_raw"]
 
 
@@ -214,13 +224,13 @@ def upsert_sale_documents(tables: RetailTables, target: KeyedDocumentTable) -> i
 def sale_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Builds the sale documents and writes them to the ``sale_documents`` collection."""
     docs = sale_documents_frame(spark, folder)
-    return write_document_collection(docs, output_path(spark, "collections", "sale_documents"), "TML_LINE_ID")
+    return write_document_collection(docs, new_version(spark, "collections", "sale_documents"), "TML_LINE_ID")
 
 
 def slim_sale_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Sale documents without the three top-level raw text measures, in a second collection."""
     slim = sale_documents_frame(spark, folder).drop(*RAW_MEASURES)
-    return write_document_collection(slim, output_path(spark, "collections", "slim_sale_documents"), "TML_LINE_ID")
+    return write_document_collection(slim, new_version(spark, "collections", "slim_sale_documents"), "TML_LINE_ID")
 
 
 def order_time_fields(spark: SparkSession, folder: str) -> DataFrame:
@@ -230,3 +240,9 @@ def order_time_fields(spark: SparkSession, folder: str) -> DataFrame:
         "TML_NUM_ID", "ORDER_DATE", "order_fdate", "order_pdate",
         "f_year", "f_month", "f_day", "f_week", "f_hour", "bad_date",
     )
+
+
+def restored_sale_documents(texts: DataFrame, col: str = "document") -> DataFrame:
+    """Sale documents from JSON texts as a document store exports them, one row per text."""
+    ddl = ", ".join(f"{name} {DOCUMENT_TYPES.get(name, 'string')}" for name in DOCUMENT_COLUMNS)
+    return restore_documents(texts, col, T.StructType.fromDDL(ddl))

@@ -9,6 +9,7 @@ storage, so outputs and checkpoints survive the loss of any executor.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,28 @@ def fresh_path(spark: SparkSession, *parts: str) -> str:
     return output_path(spark, *parts, f"run-{uuid.uuid4().hex[:12]}")
 
 
+def new_version(spark: SparkSession, *parts: str) -> str:
+    """A location for a new version of a named output.
+
+    Versions already written stay as they are, so results of earlier runs, also over other
+    folders, can still be read. ``latest_version`` finds the newest.
+    """
+    return output_path(spark, *parts, f"version-{time.time_ns():020d}-{uuid.uuid4().hex[:6]}")
+
+
+def latest_version(spark: SparkSession, *parts: str, table: str = "") -> str | None:
+    """The newest finished version of a named output, or of ``table`` inside it; None if there is none."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    home = hadoop.Path(output_path(spark, *parts))
+    files = home.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = [str(status.getPath().getName()) for status in files.listStatus(home)] if files.exists(home) else []
+    for name in sorted((n for n in found if n.startswith("version-")), reverse=True):
+        path = "/".join([output_path(spark, *parts), name, *filter(None, [table])])
+        if files.exists(hadoop.Path(path, "_SUCCESS")):
+            return path
+    return None
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Open one export table, stored as ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")

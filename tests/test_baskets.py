@@ -41,12 +41,12 @@ def test_grouped_mining_matches_global_fpgrowth(spark):
 
 
 def test_basket_analysis_writes_itemsets_and_report(spark, sf001):
-    from ledgerline.session import output_path
+    from ledgerline.session import latest_version
 
     grouped = baskets.basket_analysis(spark, sf001)
     n_groups = grouped.count()
-    itemsets = spark.read.parquet(output_path(spark, "mining", "frequent_itemsets"))
-    report = [r.value for r in spark.read.text(output_path(spark, "mining", "report")).collect()]
+    itemsets = spark.read.parquet(latest_version(spark, "mining", "frequent_itemsets"))
+    report = [r.value for r in spark.read.text(latest_version(spark, "mining", "report")).collect()]
     rule_lines = [line for line in report if " ==> " in line]
     assert len(rule_lines) == n_groups
     assert len(report) - len(rule_lines) == itemsets.count()

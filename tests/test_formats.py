@@ -83,6 +83,31 @@ def test_keyed_table_updates_and_never_duplicates(spark, tmp_path):
     assert sorted(map(tuple, table.read(1).collect())) == [(1, "a"), (2, "b")]
 
 
+def test_merges_rewrite_only_touched_buckets(spark, tmp_path):
+    from ledgerline.sources.documents import KeyedDocumentTable
+
+    table = KeyedDocumentTable(spark, str(tmp_path / "docs"), "id", buckets=16)
+    table.merge(spark.range(500).selectExpr("id", "'old' v"))
+    assert table.merge(spark.createDataFrame([(7, "new")], "id long, v string")) == 2
+    before, after = (table.contents(v)["files"] for v in (1, 2))
+    assert len(before) == 16 and sum(before[b] != after[b] for b in before) == 1
+    assert {r["id"]: r["v"] for r in table.read().collect()} == {i: "new" if i == 7 else "old" for i in range(500)}
+    assert table.read(1).where("v = 'new'").isEmpty()
+    empty = KeyedDocumentTable(spark, str(tmp_path / "none"), "id")
+    assert empty.merge(table.read().limit(0)) == 1 and empty.read().count() == 0
+
+
+def test_results_of_two_folders_stay_readable(spark, data_root):
+    from ledgerline.plans import retail
+    from ledgerline.session import latest_version
+
+    small, other = (retail.sale_documents(spark, str(data_root / name)) for name in ("sf0.001", "odd"))
+    assert 0 < small.count() < other.count()
+    newest = latest_version(spark, "collections", "sale_documents")
+    assert spark.read.parquet(newest).count() == other.count()
+    assert latest_version(spark, "collections", "no_such") is None
+
+
 def test_csv_keeps_separators_quotes_and_spaces(spark, tmp_path):
     from ledgerline.sources.files import read_csv, write_csv
 
