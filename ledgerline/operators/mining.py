@@ -77,8 +77,7 @@ def key_by_rarest_item(antecedents: DataFrame, item_freq: DataFrame) -> DataFram
     """Adds ``_key`` to a table of distinct antecedents: its item found in the fewest baskets.
 
     Ties go to the smaller item. ``item_freq`` (``item``, ``freq``) has one row
-    per frequent item, so it is bounded by the number of distinct items and
-    goes through the size-checked broadcast.
+    per frequent item, so it is bounded by the number of distinct items.
     """
     freq = item_freq.select(F.col("item").alias("_item"), F.col("freq").alias("_freq"))
     per_item = antecedents.select("antecedent", F.explode("antecedent").alias("_item")).join(freq, "_item")
@@ -95,9 +94,9 @@ def apply_rules(baskets: DataFrame, rules: DataFrame, key: str, item_freq: DataF
     each basket item meets only the antecedents keyed on it, so common items
     such as the shopping bag meet few of them. Containment of the other items
     is a chain of ``array_contains`` tests, one per antecedent position, which
-    stays in generated code. The antecedent table goes through the size-checked
-    broadcast; baskets are never shuffled for the match, and regrouping by the
-    basket key reuses their partitioning.
+    stays in generated code. Where Spark broadcasts the antecedent table,
+    baskets are not shuffled for the match, and regrouping by the basket key reuses
+    their partitioning.
     """
     by_antecedent = rules.groupBy("antecedent").agg(F.collect_set("consequent").alias("_then"))
     if item_freq is not None:

@@ -256,8 +256,8 @@ def sales_wide_table(t: RetailTables) -> DataFrame:
     header (with its store), line (with its product), header again, and payment (with its type).
 
     Every join but the dimension lookups is on the order id, so the four order-keyed inputs are
-    each shuffled once and joined without further exchanges. Dimension lookups go through the
-    size-checked broadcast.
+    each shuffled once and joined without further exchanges. Spark broadcasts the
+    dimension tables where they are small.
     """
     hdr = keep_valid_keys(clean_table(t.headers, EXPORT_HEADER_FIELDS), "TML_NUM_ID")
     store = keep_valid_keys(clean_table(t.stores, EXPORT_STORE_FIELDS), "SUB_UNIT_NUM_ID")

@@ -125,8 +125,7 @@ def live_headers(t: RetailTables, stores: DataFrame | None = None) -> DataFrame:
 
     Headers whose creation time is unknown come last. The earliest header is
     chosen first (a semi join checks for a live store); the store join comes
-    after, so repeated store rows multiply matches as a join does. ``stores``
-    may be passed in already checked for broadcasting.
+    after, so repeated store rows multiply matches as a join does.
     """
     stores = stores if stores is not None else live_stores(t)
     headers = (
@@ -143,7 +142,6 @@ def cash_lists(t: RetailTables, types: DataFrame | None = None) -> DataFrame:
     """Per order id, its live payments of a live payment type, ordered by CASH_NUM_ID.
 
     Ids held as text (staged dumps) are ordered by their numeric value.
-    ``types`` may be passed in already checked for broadcasting.
     """
     types = types if types is not None else live_pay_types(t)
     pays = (
@@ -174,8 +172,7 @@ def sale_lines(t: RetailTables) -> DataFrame:
 def build_sale_documents(t: RetailTables) -> DataFrame:
     """One document per live sale line that joins a live product and a live order.
 
-    Plan: the three dimension tables are size-checked in one job; products are
-    joined first (broadcast when the check allows, shuffle join otherwise), then
+    Plan: products are joined first (Spark broadcasts a small side), then
     header and payments both on TML_NUM_ID, so those two joins share one hash
     partitioning of the lines.
     """
