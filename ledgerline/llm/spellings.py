@@ -34,6 +34,8 @@ PREFIX = 3
 REPEATS = PREFIX + 2
 # Different words that a task counts before it passes them on.
 COUNTED = 500_000
+# Letters from which two words are compared by halving instead of by their whole edit distance.
+LONG_WORD = 200
 # Bytes of words whose keys are made together.
 KEYED_BYTES = 1 << 18
 
@@ -95,35 +97,34 @@ def choose_pivots(places: list[int], costs: list[int]) -> tuple[int, int]:
     return best[1:]
 
 
-def _part_hashes(letters: str, seed: int) -> list[int]:
-    """A hash of the first letter, of the first two, and so on."""
-    state, hashes = xxhash.xxh64(seed=seed), []
-    for letter in letters:
-        state.update(letter.encode())
-        hashes.append(state.intdigest() - (1 << 63))
-    return hashes
+def word_keys(word: str, ranks: dict[str, int], look_up: bool) -> Iterator[int]:
+    """Keys under which a word is looked up, by its pivots, or else found, by its rarest bigrams.
 
-
-def word_keys(word: str, ranks: dict[str, int]) -> Iterator[tuple[int, bool]]:
-    """Keys under which a word is looked up (True, by its pivots) or found (False, by its rarest bigrams).
-
-    The one edit lies before or after a bigram that two words share, so the word is the same
-    from its start to the end of the bigram, or from the bigram to its end. Each part is a
-    key; it fixes the bigram's position.
+    The one edit lies before or after a bigram that two words share, and there in the first or
+    the second half. All the rest of the word is the same and makes up the key, which also
+    fixes the bigram's position. The halves are those of the word that is found; its length
+    may differ by one.
     """
     own = [ranks[word[i:i + 2]] for i in range(len(word) - 1)]
     order = sorted(range(len(own)), key=lambda i: (own[i], i))
     rarest = sorted(order[:PREFIX])
-    pivots = choose_pivots(rarest, [own[i] for i in rarest])
-    last = own[order[PREFIX - 1]]
-    places = [i for at, i in enumerate(order) if own[i] <= last and (at < REPEATS or own[order[at - REPEATS]] < own[i])]
-    starts, ends = _part_hashes(word, 0), _part_hashes(word[::-1], 1)[::-1]
-    for place in places:
-        yield starts[place + 1], False
-        yield ends[place], False
-    for place in pivots:
-        yield starts[place + 1], True
-        yield ends[place], True
+    if look_up:
+        places = choose_pivots(rarest, [own[i] for i in rarest])
+    else:
+        last = own[order[PREFIX - 1]]
+        places = [i for at, i in enumerate(order) if own[i] <= last and (at < REPEATS or own[order[at - REPEATS]] < own[i])]
+    for side, letters in ("a", word), ("b", word[::-1]):
+        for place in places:
+            known = place + 2 if side == "a" else len(word) - place
+            rest = len(word) - known
+            for length in range(max(0, rest - 1), rest + 2) if look_up else [rest]:
+                near, far = known + length // 2, length - length // 2
+                yield _key(f"{side}{length}n", letters[:near])
+                yield _key(f"{side}{length}f{known} ", letters[:known] + letters[max(known, len(word) - far):])
+
+
+def _key(kind: str, letters: str) -> int:
+    return xxhash.xxh64_intdigest((kind + letters).encode()) - (1 << 63)
 
 
 def one_edit_apart(a: str, b: str) -> bool:
@@ -144,25 +145,28 @@ def near_words(words: DataFrame) -> DataFrame:
     """``word, n, near, near_n`` for all pairs of ``words`` (``word, n``) that differ by one letter, both ways round."""
     ranks = words.sparkSession.sparkContext.broadcast(_bigram_ranks(words))
 
-    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            counts = iter(batch.column(1).to_pylist())
-            for part in by_bytes(batch.column(0), KEYED_BYTES):
-                rows = [(w, n, key, pivot) for w, n in zip(part.to_pylist(), counts) for key, pivot in word_keys(w, ranks.value)]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64(), pa.bool_()))],
-                    names=["word", "n", "key", "pivot"],
-                )
+    def keyed(look_up: bool, word: str, n: str) -> DataFrame:
+        def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                counts = iter(batch.column(1).to_pylist())
+                for part in by_bytes(batch.column(0), KEYED_BYTES):
+                    rows = [(k, w, c) for w, c in zip(part.to_pylist(), counts) for k in word_keys(w, ranks.value, look_up)]
+                    columns = zip(zip(*rows), (pa.int64(), pa.string(), pa.int64()))
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in columns], names=["key", word, n])
+
+        return words.select("word", "n").mapInArrow(keys, f"key bigint, {word} string, {n} bigint")
 
     @F.arrow_udf("boolean")
     def near(own: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array(map(one_edit_apart, own.to_pylist(), others.to_pylist()), pa.bool_())
 
-    keyed = words.select("word", "n").mapInArrow(keys, "word string, n bigint, key bigint, pivot boolean")
-    looked_up = keyed.where("pivot").select("key", "word", "n")
-    found = keyed.where("not pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"))
+    # Spark's own distance takes quadratic time, so long words are compared in Python, where the others arrive as nulls.
+    long = F.length("word") > LONG_WORD
+    checked = F.when(long, near(F.when(long, F.col("word")), F.when(long, F.col("near")))).otherwise(
+        F.levenshtein("word", "near", 1) == 1
+    )
     alike = (F.abs(F.length("word") - F.length("near")) <= 1) & (F.col("word") != F.col("near"))
-    pairs = looked_up.join(found, "key").where(alike).where(near("word", "near")).drop("key")
+    pairs = keyed(True, "word", "n").join(keyed(False, "near", "near_n"), "key").where(alike).where(checked).drop("key")
     return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
 
 
