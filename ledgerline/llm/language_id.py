@@ -36,6 +36,7 @@ REMEMBERED = 200_000
 # Words scored in one forward pass, and bytes of text whose words are looked up together.
 TOGETHER = 20_000
 SLICE_BYTES = 4 << 20
+# Letters, and number signs such as fractions, which are told apart afterwards.
 LETTER = re.compile(r"[^\W\d_]")
 ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
@@ -167,7 +168,9 @@ class Scorer:
         return [self.best(t, words) for t, words in zip(texts, split)]
 
     def best(self, text: bytes, words: list[bytes]) -> tuple[str, float]:
-        if not (ASCII_LETTER.search(text) or LETTER.search(text.decode("utf-8", "replace"))):
+        if not ASCII_LETTER.search(text) and not any(
+            found[0].isalpha() for found in LETTER.finditer(text.decode("utf-8", "replace"))
+        ):
             return UNKNOWN, 0.0
         scores = self.table[[self.place[w] for w in words]].sum(axis=0)
         best = int(scores.argmax())

@@ -208,3 +208,9 @@ def test_one_document_of_each_group_stays(spark, data_root):
     docs = spark.createDataFrame([(i, texts[t]) for i, t in rows], "doc_id long, text string").repartition(3)
     kept = corpus_pipeline.drop_near_duplicates(spark, docs, str(data_root / "odd")).collect()
     assert sorted((r["doc_id"], r["text"]) for r in kept) == [(3, texts["b"]), (7, texts["a"])]
+
+
+def test_number_signs_are_no_letters():
+    scorer = language_id.Scorer(language_id.LanguageModel(["en"], {bytes([b]): [0.01] for b in range(256)}))
+    texts = ["½ ² 12", "", "½ é", "日", "a", "_ 1 ."]
+    assert [language for language, _ in scorer.texts([t.encode() for t in texts])] == ["und", "und", "en", "en", "en", "und"]
