@@ -29,8 +29,12 @@ def measurement_array(text: Column) -> Column:
     """
     parsed = F.try_parse_json(F.concat(F.lit("["), F.regexp_replace(text, r",\z", ""), F.lit("]")))
     arr = F.try_variant_get(parsed, "$", "array<variant>")
-    all_objects = F.forall(arr, lambda e: F.schema_of_variant(e).startswith("OBJECT<"))
-    return F.when(all_objects, arr)
+
+    def all_objects(values: Column) -> Column:
+        return F.forall(values, lambda e: F.schema_of_variant(e).startswith("OBJECT<"))
+
+    # Filtering a list that holds just this array names the array once, so the text is parsed once.
+    return F.get(F.filter(F.array(arr), all_objects), 0)
 
 
 def _field(e: Column, name: str, number: bool) -> Column:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.measurements import binds_strictly, measurement_array, measurement_struct
@@ -16,42 +16,47 @@ def _parsed(spark: SparkSession, folder: str) -> DataFrame:
     return tests.select("TEST_ID", "sn", "RESULT_JSON", measurement_array(F.col("RESULT_JSON")).alias("_arr"))
 
 
-def _unpack(df: DataFrame) -> DataFrame:
-    rows = df.select("TEST_ID", "sn", F.posexplode("_arr").alias("_pos", "_obj"))
-    return rows.select(
-        "TEST_ID", "sn", (F.col("_pos") + 1).cast("int").alias("pos"),
-        measurement_struct(F.col("_obj")).alias("_m"),
-    ).select("TEST_ID", "sn", "pos", "_m.*")
+def judged_tests(parsed: DataFrame, accepted: Column) -> DataFrame:
+    """Per test, whether it is ``accepted``, with its measurements if so and else its text and the reason."""
+    reason = (
+        F.when(F.col("RESULT_JSON").isNull(), "no text")
+        .when(F.col("_arr").isNull(), "not a list of JSON objects")
+        .otherwise("unexpected fields or kinds")
+    )
+    return parsed.withColumn("accepted", F.coalesce(accepted, F.lit(False))).select(
+        "TEST_ID", "sn",
+        F.when(F.col("accepted"), F.transform("_arr", measurement_struct)).alias("measurements"),
+        F.when(~F.col("accepted"), F.col("RESULT_JSON")).alias("RESULT_JSON"),
+        F.when(~F.col("accepted"), reason).alias("reason"),
+        "accepted",
+    )
+
+
+def _load(judged: DataFrame, name: str) -> DataFrame:
+    """Stores accepted and refused tests in a folder each, in one pass, and returns the accepted measurements."""
+    path = new_version(judged.sparkSession, "measurements", name)
+    judged.write.partitionBy("accepted").parquet(path)
+    stored = judged.sparkSession.read.schema(judged.schema).parquet(path).where("accepted")
+    rows = stored.select("TEST_ID", "sn", F.posexplode("measurements").alias("_pos", "_m"))
+    return rows.select("TEST_ID", "sn", (F.col("_pos") + 1).cast("int").alias("pos"), "_m.*")
 
 
 def test_measurements(spark: SparkSession, folder: str) -> DataFrame:
     """One row per measurement object of every functional test.
 
-    Tests whose text does not parse as objects are written to a bad-records
-    output with their TEST_ID.
+    Tests whose text does not parse as objects are stored beside the others, with their
+    text and the reason.
     """
-    parsed = _parsed(spark, folder)
-    bad = parsed.where(F.col("_arr").isNull()).select(
-        "TEST_ID", "sn", "RESULT_JSON",
-        F.when(F.col("RESULT_JSON").isNull(), "no text").otherwise("not a list of JSON objects").alias("reason"),
-    )
-    bad.write.mode("overwrite").parquet(new_version(spark, "measurements", "bad_records"))
-    return _unpack(parsed)
+    return _load(judged_tests(_parsed(spark, folder), F.col("_arr").isNotNull()), "tolerant")
 
 
 def test_measurements_strict(spark: SparkSession, folder: str) -> DataFrame:
     """Measurements of tests whose every object has exactly the expected keys and kinds.
 
-    Tests that do not bind give no rows at all; their TEST_IDs are written as a
-    side output.
+    Tests that do not bind give no rows at all; they are stored beside the others, with
+    their text and the reason.
     """
-    parsed = _parsed(spark, folder).withColumn(
-        "_binds", F.coalesce(binds_strictly(F.col("_arr")), F.lit(False))
-    )
-    parsed.where(~F.col("_binds")).select("TEST_ID").write.mode("overwrite").parquet(
-        new_version(spark, "measurements", "strict_skipped")
-    )
-    return _unpack(parsed.where(F.col("_binds")))
+    return _load(judged_tests(_parsed(spark, folder), binds_strictly(F.col("_arr"))), "strict")
 
 
 def test_value_vectors(spark: SparkSession, folder: str) -> DataFrame:

@@ -121,7 +121,12 @@ def live_products(t: RetailTables) -> DataFrame:
 
 
 def live_headers(t: RetailTables, stores: DataFrame | None = None) -> DataFrame:
-    """Each order's earliest live header among those whose store is live, with the store's fields.
+    """Each order's earliest live header among those whose store is live, with the store's fields."""
+    return arrived_headers(t, stores).drop("CREATE_DTME")
+
+
+def arrived_headers(t: RetailTables, stores: DataFrame | None = None) -> DataFrame:
+    """``live_headers`` with the time at which each header reached the database, ``CREATE_DTME``.
 
     Headers whose creation time is unknown come last. The earliest header is
     chosen first (a semi join checks for a live store); the store join comes
@@ -135,7 +140,7 @@ def live_headers(t: RetailTables, stores: DataFrame | None = None) -> DataFrame:
         .join(stores.select("SUB_UNIT_NUM_ID"), "SUB_UNIT_NUM_ID", "left_semi")
     )
     first = first_per_key(headers, "TML_NUM_ID", [F.col("CREATE_DTME").asc_nulls_last()])
-    return first.drop("CREATE_DTME").join(stores, "SUB_UNIT_NUM_ID")
+    return first.join(stores, "SUB_UNIT_NUM_ID")
 
 
 def cash_lists(t: RetailTables, types: DataFrame | None = None) -> DataFrame:

@@ -144,3 +144,24 @@ def test_capability_of_small_samples(spark):
     assert got[None].stddev is None and got[None].cpk is None and got["T2"].cpk is None
     assert abs(got["T1"].mean - 7) < 1e-9 and abs(got["T1"].stddev - 13 ** 0.5) < 1e-9
     assert abs(got["T1"].cpk - 3 / (3 * 13 ** 0.5)) < 1e-9
+
+
+def test_texts_are_parsed_once_and_refused_tests_stored(spark):
+    from pyspark.sql import functions as F
+
+    from ledgerline.functions.measurements import binds_strictly, measurement_array
+    from ledgerline.session import latest_version
+
+    # Made-up measurement texts: a good one, an extra field, a broken text and none.
+    good = '{"item":"A","value":1,"lo":0,"hi":2,"unit":"V"}'
+    rows = [(1, "S", good), (2, "S", good[:-1] + ',"probe":"P"}'), (3, "S", good[:-1]), (4, "S", None)]
+    tests = spark.createDataFrame(rows, "TEST_ID long, sn string, RESULT_JSON string")
+    parsed = tests.select("*", measurement_array(F.col("RESULT_JSON")).alias("_arr"))
+    judged = jobs.judged_tests(parsed, binds_strictly(F.col("_arr")))
+    plan = judged._jdf.queryExecution().optimizedPlan().toString().lower()
+    assert plan.count("parsejson") + plan.count("parse_json") == 1, plan
+    assert [r.TEST_ID for r in jobs._load(judged, "parsed_once").collect()] == [1]
+    stored = spark.read.parquet(latest_version(spark, "measurements", "parsed_once")).where("not accepted")
+    assert {r.TEST_ID: (r.RESULT_JSON, r.reason) for r in stored.collect()} == {
+        2: (rows[1][2], "unexpected fields or kinds"), 3: (rows[2][2], "not a list of JSON objects"), 4: (None, "no text"),
+    }
