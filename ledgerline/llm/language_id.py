@@ -27,14 +27,14 @@ from ledgerline.session import read_table
 UNKNOWN = "und"
 # Added to every count, so that a piece unseen in a language stays possible.
 SMOOTHING = 0.1
-# Bytes of a word summed over at once; the rest of a longer run is scored as further words.
-WORD_BYTES = 48
-# Longest piece used; pieces of this size fit one machine word.
+# Bytes of a word after which its sums are scaled anew, so that small chances don't vanish.
+STRIDE = 16
+# Pieces up to this size fit one machine word and are looked up for all words at once.
 PIECE_BYTES = 8
 # Words whose scores a task remembers before it starts anew.
 REMEMBERED = 200_000
 # Words scored in one forward pass, and bytes of text whose words are looked up together.
-TOGETHER = 20_000
+TOGETHER = 5_000
 SLICE_BYTES = 4 << 20
 # Letters, and number signs such as fractions, which are told apart afterwards.
 LETTER = re.compile(r"[^\W\d_]")
@@ -91,7 +91,7 @@ def train(documents: DataFrame, path: str, text: str = "text", language: str = "
         table[mine["piece"].to_numpy(), i] += mine["n"].to_numpy()
     table /= table.sum(axis=0)
     # Single bytes keep every word possible; other pieces that no language has would add nothing.
-    kept = {int(p) for p in rows["piece"].unique() if len(by_rank[p]) <= PIECE_BYTES} | {rank for piece, rank in ranks.items() if len(piece) == 1}
+    kept = {int(p) for p in rows["piece"].unique()} | {rank for piece, rank in ranks.items() if len(piece) == 1}
     return LanguageModel(languages, {by_rank[p]: table[p].tolist() for p in sorted(kept)})
 
 
@@ -110,41 +110,72 @@ class Scorer:
         self.languages = model.languages
         self.place: dict[bytes, int] = {}
         self.table = np.zeros((0, len(self.languages)))
-        # For each piece length, the pieces as sorted numbers with their chances, and a row of zeros for no piece.
+        # For each short length, the pieces as sorted numbers with their chances, and a row of zeros for no piece.
         self.pieces = []
         for size in range(1, PIECE_BYTES + 1):
             known = sorted((int.from_bytes(p, "big"), c) for p, c in model.pieces.items() if len(p) == size)
             chances = np.zeros((len(known) + 1, len(self.languages)))
             chances[:-1] = np.array([c for _, c in known]).reshape(len(known), len(self.languages))
             self.pieces.append((np.array([k for k, _ in known], dtype="uint64"), chances))
+        # Longer pieces by their first bytes. Words hold no white space but the one before them.
+        self.long: dict[int, list[tuple[bytes, np.ndarray]]] = {}
+        for piece, chance in model.pieces.items():
+            if len(piece) > PIECE_BYTES and not re.search(rb"\s", piece[1:]):
+                head = int.from_bytes(piece[:PIECE_BYTES], "big")
+                self.long.setdefault(head, []).append((piece, np.array(chance)))
+        self.heads = np.array(sorted(self.long), dtype="uint64")
+        self.longest = max([PIECE_BYTES, *(len(piece) for found in self.long.values() for piece, _ in found)])
 
     def words(self, words: list[bytes]) -> np.ndarray:
         """Log probability of each word in each language, summed over all its segmentations.
 
-        The forward pass runs over many words at once. From every place in the words, pieces of
-        every length carry the sum that reaches their start on to their end.
+        The forward pass runs over many words at once, ``STRIDE`` bytes at a time. What reaches
+        beyond these bytes is carried on to the next ones.
         """
-        parts = [(i, w[at:at + WORD_BYTES]) for i, w in enumerate(words) for at in range(0, len(w), WORD_BYTES)]
-        parts.sort(key=lambda part: -len(part[1]))
-        lengths = np.array([len(part) for _, part in parts])
-        width = WORD_BYTES + PIECE_BYTES
-        letters = np.frombuffer(b"".join([part.ljust(width, b"\0") for _, part in parts]), dtype="uint8").reshape(-1, width)
-        forward = np.zeros((WORD_BYTES + 1, len(parts), len(self.languages)))
-        forward[0] = 1
-        for start in range(lengths[0]):
+        order = np.array(sorted(range(len(words)), key=lambda i: -len(words[i])), dtype="int64")
+        logs = np.zeros((len(words), len(self.languages)))
+        reached = np.zeros((self.longest, len(words), len(self.languages)))
+        reached[:1] = 1
+        at = 0
+        while len(order):
+            left = np.array([len(words[i]) - at for i in order])
+            forward = self.stride([words[i][at:at + STRIDE + self.longest] for i in order], left, reached)
+            going = int(np.searchsorted(-left, -STRIDE, side="left"))
+            logs[order[going:]] += np.log(forward[left[going:], np.arange(going, len(order))])
+            reached = forward[STRIDE:, :going]
+            scale = reached.max(axis=0, initial=0)
+            reached = reached / scale
+            order = order[:going]
+            logs[order] += np.log(scale)
+            at += STRIDE
+        return logs
+
+    def stride(self, parts: list[bytes], left: np.ndarray, reached: np.ndarray) -> np.ndarray:
+        """Sums that reach each place of ``parts``, the longest first, from their first ``STRIDE`` places.
+
+        ``left`` are the bytes left of each word, and ``reached`` the sums so far.
+        """
+        width = STRIDE + PIECE_BYTES
+        letters = np.frombuffer(b"".join([p[:width].ljust(width, b"\0") for p in parts]), dtype="uint8").reshape(-1, width)
+        forward = np.zeros((STRIDE + self.longest, *reached.shape[1:]))
+        forward[:self.longest] = reached
+        for start in range(min(STRIDE, left[0])):
             ahead = np.ascontiguousarray(letters[:, start:start + PIECE_BYTES]).view(">u8")[:, 0].astype("uint64")
             for size, (known, chances) in enumerate(self.pieces, 1):
                 # Longer words come first, so those that reach this far are the first rows.
-                rows = int(np.searchsorted(-lengths, -(start + size), side="right"))
+                rows = int(np.searchsorted(-left, -(start + size), side="right"))
                 if not rows or not len(known):
                     continue
                 piece = ahead[:rows] >> np.uint64(8 * (PIECE_BYTES - size))
                 at = np.searchsorted(known, piece)
                 at[known[np.minimum(at, len(known) - 1)] != piece] = len(known)
                 forward[start + size, :rows] += forward[start, :rows] * chances[at]
-        logs = np.zeros((len(words), len(self.languages)))
-        np.add.at(logs, [i for i, _ in parts], np.log(forward[lengths, np.arange(len(parts))]))
-        return logs
+            rows = int(np.searchsorted(-left, -(start + PIECE_BYTES), side="left"))
+            for row in np.flatnonzero(np.isin(ahead[:rows], self.heads)):
+                for piece, chance in self.long[int(ahead[row])]:
+                    if parts[row].startswith(piece, start):
+                        forward[start + len(piece), row] += forward[start, row] * chance
+        return forward
 
     def remember(self, words: set[bytes]) -> None:
         """Scores the words that are new, a bounded number at a time."""

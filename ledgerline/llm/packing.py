@@ -2,7 +2,7 @@
 
 Documents stay in order. Where one sequence ends and the next begins is chosen by
 dynamic programming over document and sentence ends: a sequence costs its padding,
-plus a penalty if it cuts a document. The cheapest start of a sequence that ends at a
+plus a penalty if it cuts a document. Only what is longer than a sequence is cut inside. The cheapest start of a sequence that ends at a
 given place is the minimum over a sliding range, which a monotone queue yields in
 constant time per place.
 """
@@ -63,19 +63,19 @@ def choose_ends(places: np.ndarray, penalties: np.ndarray, length: int) -> list[
 
 
 def places_to_cut(
-    ids: np.ndarray, ends: np.ndarray, closes: np.ndarray, opens: np.ndarray
+    ids: np.ndarray, ends: np.ndarray, closes: np.ndarray, opens: np.ndarray, length: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """Places where a sequence may end, with their penalties.
 
-    These are the ends of documents and sentences, and, as tables and lists have no
-    sentences, places ``SPACING`` apart in anything longer.
+    These are the ends of documents and sentences, and places ``SPACING`` apart inside
+    stretches without such an end that don't fit into a sequence of ``length``.
     """
     sentence = np.flatnonzero(closes[ids[:-1]] & opens[ids[1:]]) + 1
     if len(sentence):
         sentence = sentence[np.unique(sentence // SPACING, return_index=True)[1]]
     places = np.union1d(np.union1d(sentence, ends), [0, len(ids)])
     gaps = np.diff(places)
-    inside = [np.arange(places[i] + SPACING, places[i + 1], SPACING) for i in np.flatnonzero(gaps > SPACING)]
+    inside = [np.arange(places[i] + SPACING, places[i + 1], SPACING) for i in np.flatnonzero(gaps > length)]
     forced = np.concatenate(inside) if inside else np.array([], dtype="int64")
     penalties = np.where(np.isin(places, ends), 0, DOCUMENT_CUT)
     order = np.argsort(np.concatenate([places, forced]), kind="stable")
@@ -119,7 +119,7 @@ class Packer:
         """The pieces of all full plans so far; with ``last``, of everything that waits."""
         ids = np.concatenate(self.texts)
         doc_ends = np.cumsum([len(t) for t in self.texts])
-        places, penalties = places_to_cut(ids, doc_ends, self.closes, self.opens)
+        places, penalties = places_to_cut(ids, doc_ends, self.closes, self.opens, self.length)
         ends = choose_ends(places, penalties, self.length)
         tail = ends[-2] if len(ends) > 1 else 0
         if not last:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import defaultdict
+from fractions import Fraction
 
 import numpy as np
 import pytest
@@ -139,6 +141,31 @@ def test_forward_pass_sums_all_segmentations():
     assert np.exp(language_id.Scorer(model).words(words)) == pytest.approx(np.array([[total(w, i) for i in (0, 1)] for w in words]))
 
 
+def test_long_words_and_pieces_are_summed_whole():
+    pieces = {b" ": 0.01, b"a": 0.02, b"b": 0.01, b"ab": 0.05, b"abababababab": 0.2, b"babababab": 0.1, b"aab": 0.03}
+    scorer = language_id.Scorer(language_id.LanguageModel(["x", "y"], {k: [v, v / 3] for k, v in pieces.items()}))
+
+    def log_total(word, share):
+        reached = [Fraction(1)] + [Fraction(0)] * len(word)
+        for i in range(len(word)):
+            for piece, chance in pieces.items():
+                if word.startswith(piece, i):
+                    reached[i + len(piece)] += reached[i] * Fraction(chance) * share
+        return math.log(reached[-1].numerator) - math.log(reached[-1].denominator)
+
+    words = [b" " + b"ab" * 30, b" " + b"aab" * 60, b" " + b"a" * 15, b" " + b"b" * 16, b" abababababab", b" " + b"a" * 300]
+    assert scorer.words(words) == pytest.approx(np.array([[log_total(w, s) for s in (Fraction(1), Fraction(1, 3))] for w in words]))
+
+
+def test_sequences_end_with_sentences():
+    """Only a stretch longer than a sequence is cut inside."""
+    closes, opens = np.array([False, True, False]), np.array([True, True, False])
+    short, stop, inner = [2] * 40, [1], [0]
+    ids = np.array([*short, *stop, *inner, *short, *stop, *inner, *[2] * 150, *stop])
+    places, _ = packing.places_to_cut(ids, np.array([len(ids)]), closes, opens, 100)
+    assert places[:3].tolist() == [0, 41, 83] and np.diff(places[2:]).max() <= packing.SPACING
+
+
 def test_languages_of_held_out_documents(spark, data_root):
     folder = str(data_root / "sf0.01")
     truth = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "lang")
