@@ -34,6 +34,8 @@ SEED = 7
 QUANTILES = (0.01, 0.5, 0.99)
 # Relative rank error of the quantile sketch is 1 / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# A daily mean must leave its control limits by more than this, so that rounding raises no alarm.
+ROUNDING = 1e-9
 
 
 def spi_points(insp: DataFrame) -> DataFrame:
@@ -270,3 +272,40 @@ def defect_rate_by_volume(insp: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("boards"), F.count(F.when(F.upper("optical.RESULT") == "FAIL", 1)).alias("failed")
     )
     return bands.withColumn("fail_rate", F.col("failed") / F.col("boards"))
+
+
+def paste_control_chart(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily mean paste volume of every machine against its control limits."""
+    return control_chart(read_table(spark, folder, "inspection"))
+
+
+def control_chart(insp: DataFrame) -> DataFrame:
+    """Per machine and day: ``readings, mean, centre, lower, upper, alarm`` of the paste volume.
+
+    The limits lie three standard errors of the day's mean around the machine's mean. They come
+    from the spread within days, so that a drift between days doesn't widen them. They are NULL
+    for a machine that has one reading a day. Copies of a record count once.
+    """
+    read = (F.col("STATION") == SPI) & F.col("READINGS").rlike(THREE_NUMBERS)
+    volume = F.split(F.trim("READINGS"), " +")[0].try_cast("double")
+    once = insp.where(read).select(
+        "INSP_ID", "MACHINE", F.to_date("INSPECT_TIME").alias("day"), volume.alias("volume")
+    ).distinct()
+    days = once.groupBy("MACHINE", "day").agg(
+        F.count(F.lit(1)).alias("readings"), F.mean("volume").alias("mean"), F.var_pop("volume").alias("_variance")
+    )
+    machine = Window.partitionBy("MACHINE")
+    total = F.sum("readings").over(machine)
+    freedom = total - F.count(F.lit(1)).over(machine)
+    within = F.sum(F.col("_variance") * F.col("readings")).over(machine) / F.nullif(freedom, F.lit(0))
+    chart = days.select(
+        "MACHINE", "day", "readings", "mean",
+        (F.sum(F.col("mean") * F.col("readings")).over(machine) / total).alias("centre"),
+        (3 * F.sqrt(within / F.col("readings"))).alias("_reach"),
+    )
+    outside = F.abs(F.col("mean") - F.col("centre")) > F.col("_reach") + ROUNDING
+    return chart.select(
+        "MACHINE", "day", "readings", "mean", "centre",
+        (F.col("centre") - F.col("_reach")).alias("lower"), (F.col("centre") + F.col("_reach")).alias("upper"),
+        F.coalesce(outside, F.lit(False)).alias("alarm"),
+    )

@@ -19,12 +19,14 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions.times import micros_between
 from ledgerline.operators.nest import first_per_key, nest_rows
-from ledgerline.session import read_table
+from ledgerline.session import fresh_path, materialized, read_table
 
 AOI = "AOI"
 SPI = "SPI"
 PASS = "PASS"
 LATE_AFTER_SECONDS = 3600
+# Names the row that counts all boards while factors of failure are counted.
+ALL_BOARDS = "all"
 
 
 def _inspections(spark: SparkSession, folder: str) -> DataFrame:
@@ -303,3 +305,65 @@ def work_order_progress(spark: SparkSession, folder: str) -> DataFrame:
         0, subset=["inspected", "tested", "passed"]
     )
     return done.withColumn("progress", F.when(F.col("PLAN_QTY") != 0, F.col("passed") / F.col("PLAN_QTY")))
+
+
+def trace_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Inspected boards whose history can't be followed to a final serial of their own, with the reason.
+
+    ``serial_taken``: a board with a smaller tracking code ends up under the same serial, and
+    the unit trace keeps that one. ``no_panel``: the inspections name no panel.
+    ``panel_not_marked``: laser marking has no record of the panel. ``no_serial_left``: the
+    panel has fewer marked serials than boards.
+    """
+    units = unit_rows(_inspections(spark, folder)).select("sn", "m_pid")
+    marks = read_table(spark, folder, "process_rec")
+    boards = remap(units, serial_pairs(units, marks))
+    marked = marks.where(F.col("panelid").isNotNull()).select(F.col("panelid").alias("_marked")).distinct()
+    boards = boards.withColumn("_first", F.min("sn").over(Window.partitionBy("m_sn")))
+    reason = (
+        F.when(F.col("sn") > F.col("_first"), "serial_taken")
+        .when(F.col("m_pid").isNull(), "no_panel")
+        .when(F.col("_marked").isNull(), "panel_not_marked")
+        .when(~F.col("paired"), "no_serial_left")
+    )
+    judged = boards.join(marked, boards["m_pid"] == marked["_marked"], "left").withColumn("reason", reason)
+    return judged.where(F.col("reason").isNotNull()).select("sn", "m_pid", "m_sn", "reason")
+
+
+def failure_factors(spark: SparkSession, folder: str) -> DataFrame:
+    """What boards that fail the functional test have in common."""
+    return factors_of_failure(unit_trace_frame(spark, folder))
+
+
+def factors_of_failure(units: DataFrame) -> DataFrame:
+    """``factor, value, boards, failed, fail_rate, lift`` over unit history documents.
+
+    A factor is a machine, tester, defect code, work order, model or line that a tested board
+    came across; each board counts once for it. ``lift`` compares the share of failed boards
+    with that of all boards. The counts are stored first, as the share of all boards comes from
+    the same pass.
+    """
+    values = {
+        "machine": F.concat(F.transform("obj_aoi", lambda r: r["MACHINE"]), F.transform("obj_spi", lambda r: r["MACHINE"])),
+        "tester": F.transform("obj_ft", lambda r: r["TESTER"]),
+        "defect": F.flatten(F.transform("obj_aoi", lambda r: F.coalesce(r["DEFECT_CODES"], F.array().cast("array<string>")))),
+        "work_order": F.array("wo"),
+        "model": F.transform("wo_obj", lambda r: r["MODEL"]),
+        "line": F.transform("wo_obj", lambda r: r["LINE_CODE"]),
+        ALL_BOARDS: F.array(F.lit("")),
+    }
+    tested = units.where(F.col("obj_aoi").isNotNull() & (F.size("obj_ft") > 0)).select(
+        F.exists("obj_ft", lambda r: F.coalesce(r["RESULT"] == "FAIL", F.lit(False))).alias("failed"),
+        F.array(*[F.struct(F.lit(name).alias("factor"), F.array_distinct(v).alias("values")) for name, v in values.items()]).alias("factors"),
+    )
+    held = tested.select("failed", F.inline("factors")).select("failed", "factor", F.explode("values").alias("value"))
+    counts = materialized(
+        held.where(F.col("value").isNotNull()).groupBy("factor", "value").agg(
+            F.count(F.lit(1)).alias("boards"), F.count(F.when(F.col("failed"), 1)).alias("failed")
+        ),
+        fresh_path(units.sparkSession, "scores", "failure_factors"),
+    )
+    every = counts.where(F.col("factor") == ALL_BOARDS).first()
+    usual = every["failed"] / every["boards"] if every and every["failed"] else None
+    rated = counts.where(F.col("factor") != ALL_BOARDS).withColumn("fail_rate", F.col("failed") / F.col("boards"))
+    return rated.withColumn("lift", F.col("fail_rate") / F.lit(usual).cast("double"))

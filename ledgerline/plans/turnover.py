@@ -1,6 +1,6 @@
-"""Turnover reports that follow orders through the database.
+"""Turnover reports: revisions by late orders, and grades of products.
 
-Headers and lines are kept in tables bucketed by order id. Both have the same number of
+For revisions, headers and lines are kept in tables bucketed by order id. Both have the same number of
 buckets, so whatever joins or groups them by order reads matching buckets and moves no rows.
 """
 
@@ -11,12 +11,18 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.plans.retail import RetailTables, arrived_headers, live_products, order_time_columns, sale_lines
+from ledgerline.operators.running import totals_above
+from ledgerline.plans.retail import (
+    RetailTables, arrived_headers, live_headers, live_products, order_time_columns, sale_lines,
+)
 from ledgerline.session import new_version
 from ledgerline.sources.files import save_bucketed_table
 
 # Days after a sales day until its turnover is reported again.
 REVISED_AFTER = 7
+MONEY = "decimal(28,2)"
+# Shares of turnover at which grades A and B end.
+A_SHARE, B_SHARE = 0.8, 0.95
 
 
 def bucket_by_order(tables: RetailTables) -> RetailTables:
@@ -66,3 +72,29 @@ def turnover_revisions_of(tables: RetailTables) -> DataFrame:
         F.count(F.when(delay > 0, 1)).alias("late_orders"),
         F.max("CREATE_DTME").alias("complete_at"),
     )
+
+
+def item_grades(spark: SparkSession, folder: str) -> DataFrame:
+    """Every live product graded A, B or C by turnover, beside the product master's grade."""
+    return item_grades_of(RetailTables.load(spark, folder))
+
+
+def item_grades_of(tables: RetailTables) -> DataFrame:
+    """``item_grades`` over any retail tables.
+
+    Products are taken from the largest turnover down: those before which less than 80% of the
+    whole turnover lies get an A, up to 95% a B, the others and all without turnover a C.
+    Products with equal turnover get the same grade.
+    """
+    sold = sale_lines(tables).join(live_headers(tables).select("TML_NUM_ID"), "TML_NUM_ID")
+    amounts = sold.groupBy("ITEM_NUM_ID").agg(F.round(F.sum("f_amount"), 2).cast(MONEY).alias("amount"))
+    products = live_products(tables).select("ITEM_NUM_ID", "ITEM_GRADE").join(amounts, "ITEM_NUM_ID", "left")
+    products = products.withColumn("amount", F.greatest("amount", F.lit(0).cast(MONEY)))
+    share = F.col("above").cast("double") / F.nullif(F.col("total").cast("double"), F.lit(0.0))
+    graded = products.join(totals_above(products, "amount"), "amount").withColumn("share_above", share)
+    grade = F.when((F.col("amount") > 0) & (F.col("share_above") < A_SHARE), "A").when(
+        (F.col("amount") > 0) & (F.col("share_above") < B_SHARE), "B").otherwise("C")
+    return graded.select(
+        "ITEM_NUM_ID", "ITEM_GRADE", F.col("amount").cast("double"), "share_above", grade.alias("grade"),
+        (~grade.eqNullSafe(F.col("ITEM_GRADE"))).alias("differs"),
+    )

@@ -5,7 +5,9 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from ledgerline.plans import reference_sql
 from ledgerline.plans import solder_paste as sp
+from tests.oracle import assert_same_rows
 
 
 @pytest.fixture(scope="module")
@@ -159,3 +161,24 @@ def test_defect_rate_takes_latest_reading_and_first_result(spark):
     df = spark.createDataFrame(rows, "INSP_ID long, STATION string, sn string, t long, RESULT string, READINGS string")
     got = defect_rate_by_volume(df.selectExpr("*", "timestamp_seconds(t) as INSPECT_TIME")).collect()
     assert sorted(map(tuple, got)) == [(-5, 1, 0, 0.0), (70, 1, 1, 1.0), (75, 1, 0, 0.0)]
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_control_chart_matches_sql(spark, data_root, table_set):
+    folder = str(data_root / table_set)
+    assert assert_same_rows(sp.paste_control_chart(spark, folder), reference_sql("paste_control_chart"), folder, places=6)
+
+
+def test_control_limits_of_few_readings(spark):
+    from datetime import datetime
+
+    # Made-up readings: one machine with a single reading a day, one with a day far off the others.
+    rows = [(1, "A", 1, 90.0), (2, "A", 2, 99.0)]
+    rows += [(10 * day + i, "B", day, 100.0 + i + (50 if day == 5 else 0)) for day in range(1, 6) for i in range(4)]
+    df = spark.createDataFrame(
+        [(i, "SPI", m, datetime(2018, 6, d), f" {v}  1 2 ") for i, m, d, v in rows] * 2,
+        "INSP_ID long, STATION string, MACHINE string, INSPECT_TIME timestamp_ntz, READINGS string",
+    )
+    chart = {(r.MACHINE, r.day.day): r for r in sp.control_chart(df).collect()}
+    assert chart["A", 1].lower is None and chart["A", 1].alarm is False
+    assert chart["B", 5].alarm and chart["B", 5].readings == 4

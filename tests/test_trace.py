@@ -175,3 +175,18 @@ def test_serial_pairs_do_not_depend_on_shuffle_reuse(spark, sf001):
         assert sorted(map(tuple, trace.panel_serial_pairs(spark, sf001).collect())) == reused
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
+
+
+@pytest.mark.parametrize("name", ["trace_breaks", "failure_factors"])
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_breaks_and_factors_match_sql(spark, data_root, name, table_set):
+    folder = str(data_root / table_set)
+    assert assert_same_rows(getattr(trace, name)(spark, folder), reference_sql(name), folder, places=6)
+
+
+def test_listed_breaks_are_all_that_the_unit_trace_lacks(spark, sf001):
+    breaks = {r.sn: r for r in trace.trace_breaks(spark, sf001).collect()}
+    boards = {r.sn: r for r in trace.remapped_units(spark, sf001).collect()}
+    traced = {r.sn: r.m_sn for r in trace.unit_trace(spark, sf001).where(F.col("obj_aoi").isNotNull()).select("sn", "m_sn").collect()}
+    assert traced.keys() == {sn for sn in boards if sn not in breaks or breaks[sn].reason != "serial_taken"}
+    assert all(row.paired and traced[sn] == row.m_sn for sn, row in boards.items() if sn not in breaks)

@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import pytest
+
+from ledgerline.operators.running import totals_above
 from ledgerline.plans import reference_sql, reports, turnover
 from ledgerline.plans.retail import RetailTables
 from tests.oracle import assert_same_rows
@@ -35,3 +38,19 @@ def test_earlier_results_stay_readable(spark, sf001, sf0001):
     expected = first.count()
     turnover.turnover_revisions(spark, sf001)
     assert first.count() == expected
+
+
+@pytest.mark.parametrize("table_set", ["odd", "sf0.01"])
+def test_item_grades_match_sql(spark, data_root, table_set):
+    folder = str(data_root / table_set)
+    assert assert_same_rows(turnover.item_grades(spark, folder), reference_sql("item_grades"), folder, places=4)
+
+
+def test_totals_above_equal_plain_sums(spark):
+    values = [5, 5, 0, 0, 0, -2, 9, None, 1, 7, 5] + list(range(100, 160))
+    df = spark.createDataFrame([(v,) for v in values], "v long").repartition(5)
+    known = [v for v in values if v is not None]
+    assert sorted(map(tuple, totals_above(df, "v").collect())) == sorted(
+        (v, sum(w for w in known if w > v), sum(known)) for v in set(known)
+    )
+    assert totals_above(df.limit(0), "v").count() == 0
