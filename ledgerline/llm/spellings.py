@@ -33,11 +33,11 @@ PREFIX = 3
 # Places at which a repeated bigram is listed: it may be a pivot at its third place, and an edit adds two more at most.
 REPEATS = PREFIX + 2
 # Different words that a task counts before it passes them on.
-COUNTED = 500_000
+COUNTED = 100_000
 # Letters from which two words are compared by halving instead of by their whole edit distance.
 LONG_WORD = 200
 # Bytes of words whose keys are made together.
-KEYED_BYTES = 1 << 18
+KEYED_BYTES = 1 << 16
 
 
 def count_words(documents: DataFrame, text: str = "text", least: int = LEAST_COUNT) -> DataFrame:
@@ -166,7 +166,9 @@ def near_words(words: DataFrame) -> DataFrame:
         F.levenshtein("word", "near", 1) == 1
     )
     alike = (F.abs(F.length("word") - F.length("near")) <= 1) & (F.col("word") != F.col("near"))
-    pairs = keyed(True, "word", "n").join(keyed(False, "near", "near_n"), "key").where(alike).where(checked).drop("key")
+    # A word has a dozen keys or more, which Spark's estimate leaves out: it would collect and broadcast them all.
+    found = keyed(False, "near", "near_n").hint("merge")
+    pairs = keyed(True, "word", "n").join(found, "key").where(alike).where(checked).drop("key")
     return pairs.union(pairs.select("near", "near_n", "word", "n")).distinct()
 
 

@@ -65,3 +65,12 @@ def test_pivots_are_the_cheapest_pair():
         a, b = spellings.choose_pivots(places, costs)
         assert b - a >= 2
         assert cost[a] + cost[b] == min(cost[x] + cost[y] for x in places for y in places if y - x >= 2)
+
+
+def test_keys_of_stored_words_are_not_broadcast(spark, tmp_path):
+    """A small file of words makes many keys, too many for one machine's memory."""
+    words = spark.createDataFrame([("settle", 9), ("settled", 5)], "word string, n bigint")
+    words.write.parquet(f"{tmp_path}/words")
+    near = spellings.near_words(spark.read.parquet(f"{tmp_path}/words"))
+    assert "Broadcast" not in near._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, near.collect())) == [("settle", 9, "settled", 5), ("settled", 5, "settle", 9)]
