@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -111,6 +113,24 @@ def test_documents_and_wide_table_differ_as_designed(spark):
     assert counts == {"1": 6}
 
 
+def test_payments_of_repeated_types_are_moved_once(spark):
+    from ledgerline.plans.retail import build_sale_documents, joined_documents
+
+    t = small_tables(spark)
+    again = spark.createDataFrame([(1, "cash", "Y", "0")] * 40 + [(1, "coins", "Y", "0")] * 2, t.pay_types.schema)
+    t = replace(t, pay_types=again)
+    moved = {d.TML_LINE_ID: d.cashList for d in joined_documents(t).collect()}
+    assert [(c.CASH_NUM_ID, c.PAY_TYPE_NAME, c.times) for c in moved[11]] == [
+        (n, name, times) for n in (1, 2, 3) for name, times in (("cash", 40), ("coins", 2))
+    ]
+    assert moved[21] == []
+    docs = {d.TML_LINE_ID: d.cashList for d in build_sale_documents(t).collect()}
+    assert [(c.CASH_NUM_ID, c.PAY_TYPE_NAME) for c in docs[12]] == [
+        (n, name) for n in (1, 2, 3) for name in ["cash"] * 40 + ["coins"] * 2
+    ]
+    assert docs[22] == []
+
+
 @pytest.mark.parametrize(
     "name", ["member_spend", "item_daily_sales", "hourly_sales", "daily_store_sales", "payment_mix", "order_balance"]
 )
