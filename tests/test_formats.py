@@ -97,6 +97,43 @@ def test_merges_rewrite_only_touched_buckets(spark, tmp_path):
     assert empty.merge(table.read().limit(0)) == 1 and empty.read().count() == 0
 
 
+def test_loads_of_joined_documents_move_no_whole_document(spark, tmp_path, monkeypatch):
+    from ledgerline.sources.documents import KeyedDocumentTable
+
+    plans = []
+    store = KeyedDocumentTable._store
+
+    def stored(self, docs, contents):
+        plans.append(docs._jdf.queryExecution().executedPlan().toString())
+        return store(self, docs, contents)
+
+    monkeypatch.setattr(KeyedDocumentTable, "_store", stored)
+    table = KeyedDocumentTable(spark, str(tmp_path / "docs"), "id", buckets=8, group="order")
+    orders = spark.range(40).selectExpr("id order", "'shop' shop").hint("merge")
+    lines = spark.range(400).selectExpr("id", "id % 40 order", "'old' v")
+    assert table.merge(lines.unionAll(lines).join(orders, "order")) == 1
+    # Line 7 changes, line 8 goes to another order, line 400 is new.
+    later = spark.range(401).selectExpr("id", "if(id = 8, 9, id % 40) order", "if(id = 7, 'new', 'old') v")
+    assert table.merge(later.join(orders, "order")) == 2
+    assert table.merge(later.join(orders, "order")) == 2
+    assert sorted((r["id"], r["order"], r["v"]) for r in table.read().collect()) == sorted(map(tuple, later.collect()))
+    assert table.read(1).count() == 400
+    # Both sides of the join are exchanged, later also the stored hashes.
+    assert plans[0].count("Exchange hashpartitioning") == 2
+    assert plans[1].count("Exchange hashpartitioning") == 3
+
+
+def test_buckets_of_many_loads_are_gathered(spark, tmp_path):
+    from ledgerline.sources.documents import MOST_FOLDERS, KeyedDocumentTable
+
+    table = KeyedDocumentTable(spark, str(tmp_path / "docs"), "id", buckets=1)
+    for i in range(MOST_FOLDERS + 1):
+        table.merge(spark.range(i, i + 1))
+    assert len(table.contents(MOST_FOLDERS)["files"]["0"]) == MOST_FOLDERS
+    assert len(table.contents(MOST_FOLDERS + 1)["files"]["0"]) == 2
+    assert sorted(r["id"] for r in table.read().collect()) == list(range(MOST_FOLDERS + 1))
+
+
 def test_results_of_two_folders_stay_readable(spark, data_root):
     from ledgerline.plans import retail
     from ledgerline.session import latest_version
