@@ -25,6 +25,9 @@ LATE_AFTER_US = 2 * 3600 * 1_000_000
 # watermark needs (a daylight-saving shift).
 WATERMARK_DELAY = "3 hours"
 WINDOW = "1 hour"
+# Bytes of files that one micro-batch reads. Each batch has a fixed cost per state partition, so small files
+# share one; the bound keeps the state of a batch, one entry per record, in memory.
+BATCH_SIZE = 128 * 1024 * 1024
 
 
 def on_time(records: DataFrame) -> DataFrame:
@@ -54,12 +57,16 @@ def start_hourly_stream(
     out_dir: str,
     checkpoint_dir: str,
     available_now: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Counts inspection records from Parquet files landing in ``source_dir``."""
+    """Counts inspection records from Parquet files landing in ``source_dir``.
+
+    A micro-batch takes ``files_per_batch`` files or, without it, files of ``BATCH_SIZE`` bytes together.
+    """
+    limit = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BATCH_SIZE)
     stream = (
         spark.readStream.schema(schema)
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .option("recursiveFileLookup", "true")
         .parquet(source_dir)
     )

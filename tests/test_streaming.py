@@ -96,3 +96,16 @@ def test_hourly_counts_do_not_depend_on_batch_size(spark, tmp_path):
         ).awaitTermination()
         results.append(sorted(map(tuple, inspection_stream.read_hourly_counts(spark, out).collect())))
     assert results[0] == results[1] and results[0]
+
+
+def test_small_files_share_a_batch(spark, tmp_path):
+    # Made-up inspection records in five small files.
+    base = dt.datetime(2018, 9, 1, 8, 0, 0)
+    schema = "INSP_ID long, STATION string, INSPECT_TIME timestamp_ntz, UPLOAD_TIME timestamp_ntz, RESULT string"
+    df = spark.createDataFrame([(i, "SPI", base, base, "PASS") for i in range(50)], schema)
+    source, out, ckpt = (str(tmp_path / name) for name in ("src", "out", "ckpt"))
+    df.repartition(5).write.parquet(source)
+    query = inspection_stream.start_hourly_stream(spark, source, df.schema, out, ckpt, available_now=True)
+    query.awaitTermination()
+    assert [p["numInputRows"] for p in query.recentProgress if p["numInputRows"]] == [50]
+    assert [tuple(r) for r in inspection_stream.read_hourly_counts(spark, out).collect()] == [("SPI", base, 50, 0)]
