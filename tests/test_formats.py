@@ -123,6 +123,44 @@ def test_loads_of_joined_documents_move_no_whole_document(spark, tmp_path, monke
     assert plans[1].count("Exchange hashpartitioning") == 3
 
 
+def test_loads_sort_whole_documents_once(spark, tmp_path, monkeypatch):
+    from ledgerline.sources.documents import KeyedDocumentTable
+
+    def sorts(df):
+        return df._jdf.queryExecution().executedPlan().toString().count("Sort [")
+
+    added = []
+    store = KeyedDocumentTable._store
+
+    def stored(self, docs, contents):
+        added.append((sorts(docs), sorts(docs.sortWithinPartitions("_bucket", "order", "id"))))
+        return store(self, docs, contents)
+
+    monkeypatch.setattr(KeyedDocumentTable, "_store", stored)
+    table = KeyedDocumentTable(spark, str(tmp_path / "docs"), "id", buckets=8, group="order")
+    orders = spark.range(40).selectExpr("id order", "'shop' shop").hint("merge")
+    docs = spark.range(400).selectExpr("id", "id % 40 order").join(orders, "order")
+    assert table.merge(docs) == 1 and table.merge(docs) == 1
+    # Both sides of the join and the documents; later also the stored hashes, unless these are broadcast.
+    assert added[0] == (3, 3)
+    assert added[1][0] == added[1][1] <= 4
+
+
+def test_loads_keep_one_copy_of_repeated_and_missing_keys(spark, tmp_path):
+    from ledgerline.sources.documents import KeyedDocumentTable
+
+    # Made-up documents: copies, lines without an id, and one changed line beside unchanged ones of its order.
+    first = [(1, 10, "a"), (1, 10, "a"), (None, 10, "b"), (None, 10, "b"), (None, 20, None), (2, 20, "c"), (3, 30, "d")]
+    table = KeyedDocumentTable(spark, str(tmp_path / "docs"), "id", buckets=4, group="order")
+    schema = "id long, order long, v string"
+    assert table.merge(spark.createDataFrame(first, schema)) == 1
+    assert table.merge(spark.createDataFrame(first, schema)) == 1
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, spark.createDataFrame(first, schema).distinct().collect()))
+    later = [(2, 20, "C") if row[0] == 2 else row for row in first]
+    assert table.merge(spark.createDataFrame(later, schema)) == 2
+    assert sorted(map(str, table.read().collect())) == sorted(map(str, spark.createDataFrame(later, schema).distinct().collect()))
+
+
 def test_buckets_of_many_loads_are_gathered(spark, tmp_path):
     from ledgerline.sources.documents import MOST_FOLDERS, KeyedDocumentTable
 
