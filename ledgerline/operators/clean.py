@@ -59,6 +59,23 @@ def cast_all(df: DataFrame, type_name: str = "string") -> DataFrame:
     return df.select(*[F.col(f"`{c}`").cast(type_name).alias(c) for c in df.columns])
 
 
-def clean_table(df: DataFrame, names: Iterable[str], token: str = "null") -> DataFrame:
-    """Export cleaning, in this order: drop test rows, whitelist, fill text, cast to text."""
-    return cast_all(fill_null_text(keep_fields(drop_test_rows(df), names), token))
+def clean_table(df: DataFrame, names: Iterable[str], token: str = "null", keep_integers: bool = False) -> DataFrame:
+    """Export cleaning, in this order: drop test rows, whitelist, fill text, cast to text.
+
+    With ``keep_integers`` whole numbers keep their type, to be joined and moved in less room
+    than their text takes. ``cast_all`` makes them text afterwards.
+    """
+    filled = fill_null_text(keep_fields(drop_test_rows(df), names), token)
+    if not keep_integers:
+        return cast_all(filled)
+    return filled.select(*[
+        F.col(f"`{f.name}`") if isinstance(f.dataType, T.IntegralType) else F.col(f"`{f.name}`").cast("string").alias(f.name)
+        for f in filled.schema.fields
+    ])
+
+
+def same_text(left: DataFrame, left_id: str, right: DataFrame, right_id: str) -> Column:
+    """Whether two ids of cleaned tables read the same. Two whole numbers are compared as numbers."""
+    a, b = left[left_id], right[right_id]
+    integers = all(isinstance(df.schema[c].dataType, T.IntegralType) for df, c in ((left, left_id), (right, right_id)))
+    return a == b if integers else a.cast("string") == b.cast("string")

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.numbers import is_integer_zero, text_to_double
-from ledgerline.operators.clean import clean_table, keep_live_rows, keep_valid_keys
+from ledgerline.operators.clean import cast_all, clean_table, keep_live_rows, keep_valid_keys, same_text
 from ledgerline.operators.nest import first_per_key, nest_rows
 from ledgerline.operators.sketches import heavy_hitters
 from ledgerline.plans.retail import RetailTables, build_sale_documents, sale_documents_frame
@@ -257,14 +257,14 @@ def sales_wide_table(t: RetailTables) -> DataFrame:
 
     Every join but the dimension lookups is on the order id, so the four order-keyed inputs are
     each shuffled once and joined without further exchanges. Spark broadcasts the
-    dimension tables where they are small.
+    dimension tables where they are small. Ids that are numbers become text after the joins only.
     """
-    hdr = keep_valid_keys(clean_table(t.headers, EXPORT_HEADER_FIELDS), "TML_NUM_ID")
-    store = keep_valid_keys(clean_table(t.stores, EXPORT_STORE_FIELDS), "SUB_UNIT_NUM_ID")
-    line = keep_valid_keys(clean_table(t.lines, EXPORT_LINE_FIELDS), "TML_NUM_ID", "ITEM_NUM_ID")
-    product = keep_valid_keys(clean_table(t.products, EXPORT_PRODUCT_FIELDS), "ITEM_NUM_ID")
-    pay = keep_valid_keys(clean_table(t.payments, EXPORT_PAYMENT_FIELDS), "RESERVED_NO", "PAY_TYPE_ID")
-    pay_type = keep_valid_keys(clean_table(t.pay_types, EXPORT_PAY_TYPE_FIELDS), "PAY_TYPE_ID")
+    hdr = keep_valid_keys(clean_table(t.headers, EXPORT_HEADER_FIELDS, keep_integers=True), "TML_NUM_ID")
+    store = keep_valid_keys(clean_table(t.stores, EXPORT_STORE_FIELDS, keep_integers=True), "SUB_UNIT_NUM_ID")
+    line = keep_valid_keys(clean_table(t.lines, EXPORT_LINE_FIELDS, keep_integers=True), "TML_NUM_ID", "ITEM_NUM_ID")
+    product = keep_valid_keys(clean_table(t.products, EXPORT_PRODUCT_FIELDS, keep_integers=True), "ITEM_NUM_ID")
+    pay = keep_valid_keys(clean_table(t.payments, EXPORT_PAYMENT_FIELDS, keep_integers=True), "RESERVED_NO", "PAY_TYPE_ID")
+    pay_type = keep_valid_keys(clean_table(t.pay_types, EXPORT_PAY_TYPE_FIELDS, keep_integers=True), "PAY_TYPE_ID")
 
     taken: set[str] = set()
     h1 = _prefixed(hdr, "hdr", taken)
@@ -274,14 +274,15 @@ def sales_wide_table(t: RetailTables) -> DataFrame:
     h2 = _prefixed(hdr, "hdr2", taken)
     py = _prefixed(pay, "cash", taken)
     pt = _prefixed(pay_type, "paytype", taken)
-    h1 = h1.join(s, h1["SUB_UNIT_NUM_ID"] == s["store_SUB_UNIT_NUM_ID"])
-    ln = ln.join(pr, ln["ITEM_NUM_ID"] == pr["product_ITEM_NUM_ID"])
-    py = py.join(pt, py["PAY_TYPE_ID"] == pt["paytype_PAY_TYPE_ID"])
-    return (
-        h1.join(ln, h1["TML_NUM_ID"] == ln["dtl_TML_NUM_ID"])
-        .join(h2, h1["TML_NUM_ID"] == h2["hdr2_TML_NUM_ID"])
-        .join(py, h1["TML_NUM_ID"] == py["RESERVED_NO"])
+    h1 = h1.join(s, same_text(h1, "SUB_UNIT_NUM_ID", s, "store_SUB_UNIT_NUM_ID"))
+    ln = ln.join(pr, same_text(ln, "ITEM_NUM_ID", pr, "product_ITEM_NUM_ID"))
+    py = py.join(pt, same_text(py, "PAY_TYPE_ID", pt, "paytype_PAY_TYPE_ID"))
+    wide = (
+        h1.join(ln, same_text(h1, "TML_NUM_ID", ln, "dtl_TML_NUM_ID"))
+        .join(h2, same_text(h1, "TML_NUM_ID", h2, "hdr2_TML_NUM_ID"))
+        .join(py, same_text(h1, "TML_NUM_ID", py, "RESERVED_NO"))
     )
+    return cast_all(wide)
 
 
 SALES_WIDE_COLUMNS = {

@@ -113,6 +113,28 @@ def test_documents_and_wide_table_differ_as_designed(spark):
     assert counts == {"1": 6}
 
 
+def test_wide_table_moves_ids_as_numbers(spark):
+    import re
+
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        wide = reports.sales_wide_table(small_tables(spark))
+        moved = re.findall(r"hashpartitioning\(\w+#\d+(L?)", wide._jdf.queryExecution().executedPlan().toString())
+        assert moved and set(moved) == {"L"}
+        assert {f.dataType.simpleString() for f in wide.schema.fields} == {"string"}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_wide_table_compares_ids_as_text(spark):
+    t = small_tables(spark)
+    # Made-up text ids beside numbers: "01" is another order than 1, and no text breaks the job.
+    ids = spark.createDataFrame([("1",), ("01",), ("x",), ("null",), (None,)], "TML_NUM_ID string")
+    t = replace(t, headers=t.headers.where("TML_NUM_ID = 1").drop("TML_NUM_ID").crossJoin(ids))
+    assert [r.TML_NUM_ID for r in reports.sales_wide_table(t).select("TML_NUM_ID").collect()] == ["1"] * 6
+
+
 def test_payments_of_repeated_types_are_moved_once(spark):
     from ledgerline.plans.retail import build_sale_documents, joined_documents
 
